@@ -97,12 +97,22 @@ def rule_flags(
     return tx.select("TransactionID", *[flags[f].alias(f) for f in RULE_FLAGS])
 
 
-def with_amount_flag(tx: DataFrame, stats: DataFrame, k: float = 3.0, name: str = "amount_flag") -> DataFrame:
+def with_amount_flag(
+    tx: DataFrame,
+    stats: DataFrame,
+    k: float = 3.0,
+    name: str = "amount_flag",
+    in_sample: bool = True,
+) -> DataFrame:
     """Flag rows above their card's mean + k deviations in `stats` (0 for unknown cards).
 
-    Only cards able to exceed that bound (enough rows, non-zero deviation) are joined.
+    When the statistics were computed over the same rows (`in_sample`), cards unable
+    to exceed that bound (too few rows, zero deviation) are dropped before the join.
+    Rows scored against statistics of other rows keep every card.
     """
-    cand = stats.filter(can_exceed("tx_count", k) & (F.col("std_amount") > 0)).select(
+    if in_sample:
+        stats = stats.filter(can_exceed("tx_count", k) & (F.col("std_amount") > 0))
+    cand = stats.select(
         "card1", (F.col("avg_amount") + F.lit(k) * F.col("std_amount")).alias("__limit")
     )
     return tx.join(cand, "card1", "left").withColumn(
@@ -217,7 +227,9 @@ def feature_frame(
     stats = card_amount_stats(train_rows(split_tx))
     counts = stats.select("card1", F.col("tx_count").alias("__train_count"))
     flags = transaction_flags(p_domains, r_domains)
-    base = with_amount_flag(split_tx, stats, k, "__amount_flag").join(counts, "card1", "left")
+    base = with_amount_flag(split_tx, stats, k, "__amount_flag", in_sample=False).join(
+        counts, "card1", "left"
+    )
     seq = with_previous(
         base.select("TransactionID", "split", "card1", "TransactionDT"),
         ["split", "card1"],
