@@ -4,6 +4,7 @@ from cardrisk.functions.columns import (
     amount_bucket,
     device_key,
     flag,
+    float_text,
     hour_bucket,
     label_or_missing,
     norm_text,
@@ -16,6 +17,7 @@ __all__ = [
     "amount_bucket",
     "device_key",
     "flag",
+    "float_text",
     "hour_bucket",
     "label_or_missing",
     "norm_text",

@@ -91,3 +91,29 @@ def hour_bucket(dt: ColumnOrName, seconds: int = 3600) -> Column:
     """floor(TransactionDT / seconds) as a long (relative hour by default)."""
     d = _col(dt).cast("long")
     return ((d - F.pmod(d, F.lit(seconds))) / F.lit(seconds)).cast("long")
+
+
+def float_text(c: ColumnOrName) -> Column:
+    """A double as the shortest decimal text that reads back to it (0.7, 0.885149, 1.0).
+
+    Magnitudes below 1e-4 are written in exponent form (1.2e-05), as Python's repr does.
+    """
+    x = _col(c).cast("double")
+    plain = F.regexp_replace(
+        F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0"
+    )
+    e = F.floor(F.log10(F.abs(x)))
+    mantissa = F.round(x / F.pow(F.lit(10.0), e), 12).try_cast("decimal(38,12)").cast("string")
+    mantissa = F.regexp_replace(F.regexp_replace(mantissa, "0+$", ""), r"\.$", "")
+    sci = F.concat(
+        mantissa,
+        F.lit("e"),
+        F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.lpad(F.abs(e).cast("long").cast("string"), 2, "0"),
+    )
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(x == 0, F.lit("0.0"))
+        .when(F.abs(x) < 1e-4, sci)
+        .otherwise(plain)
+    )
