@@ -81,6 +81,8 @@ def forest_estimator(
                 minInstancesPerNode=min_leaf,
                 featureSubsetStrategy="sqrt",
                 maxBins=64,
+                maxMemoryInMB=1024,
+                cacheNodeIds=True,
                 seed=seed,
             ),
         ]

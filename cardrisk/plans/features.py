@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.operators import features
-from cardrisk.sources.tables import transactions
+from cardrisk.session import work_path
+from cardrisk.sources.sinks import input_signature, write_table_once
+from cardrisk.sources.tables import table_path, transactions
 
 
 def split_transactions(
     spark: SparkSession, data_dir: str, validation_share: float = 0.2, seed: int = 42
 ) -> DataFrame:
-    """Transactions once per id with their train/validation split."""
-    return features.stratified_split(transactions(spark, data_dir), validation_share, seed)
+    """Transactions once per id with their train/validation split, written once per input.
+
+    Every split-dependent job (card statistics, features, training) reads the same
+    stored split, so the split and its de-duplication run once.
+    """
+    split = features.stratified_split(transactions(spark, data_dir), validation_share, seed)
+    signature = input_signature(spark, [table_path(data_dir, "transactions")])
+    return write_table_once(spark, split, work_path(spark, "split", signature, validation_share, seed))
 
 
 def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:

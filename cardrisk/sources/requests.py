@@ -32,64 +32,77 @@ def _is_number(kind: Column) -> Column:
     return kind.rlike("^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)")
 
 
-def _numeric(v: Column, key: str) -> Column:
-    """A number, or numeric text, as double; null otherwise."""
-    kind = _kind(v, key)
-    text = F.try_variant_get(v, f"$.{key}", "string")
-    as_number = F.try_variant_get(v, f"$.{key}", "double")
-    parsed = F.when(_is_number(kind), as_number).when(
-        kind == "STRING", F.trim(text).try_cast("double")
+def _numeric(v: Column, key: str, kind: Column) -> Column:
+    """A number, or numeric text, as double; null otherwise (NaN counts as not a number)."""
+    parsed = F.when(_is_number(kind), F.try_variant_get(v, f"$.{key}", "double")).when(
+        kind == "STRING", F.trim(F.try_variant_get(v, f"$.{key}", "string")).try_cast("double")
     )
     return F.when(~F.isnan(parsed), parsed)
 
 
-def _integer(v: Column, key: str) -> Column:
-    """An integral number, or integer text, as bigint; null otherwise."""
-    x = _numeric(v, key)
-    return F.when(x == F.floor(x), x.try_cast("bigint"))
-
-
-def _text(v: Column, key: str) -> Column:
-    return F.when(_kind(v, key) == "STRING", F.try_variant_get(v, f"$.{key}", "string"))
+def _text(v: Column, key: str, kind: Column) -> Column:
+    return F.when(kind == "STRING", F.try_variant_get(v, f"$.{key}", "string"))
 
 
 def validate_requests(raw: DataFrame) -> DataFrame:
-    """One row per request: is_valid, reasons and the normalized fields (null if rejected)."""
-    v = F.try_parse_json(F.col("body"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-    amount_kind = _kind(v, "transaction_amount")
-    amount = _numeric(v, "transaction_amount")
-    amount_missing = amount_kind.isNull() | (amount_kind == "VOID")
-    product = _text(v, "product_cd")
-    card1 = _integer(v, "card1")
-    t_kind = _kind(v, "threshold")
-    threshold = _numeric(v, "threshold")
-    t_present = t_kind.isNotNull() & (t_kind != "VOID")
+    """One row per request: is_valid, reasons and the normalized fields (null if rejected).
+
+    Three projections: parse each body once into a variant; read every field's JSON
+    type and value once; derive reasons and normalized values from those columns.
+    """
+    v = F.col("__v")
+    parsed = raw.select("request_id", "received_at", F.try_parse_json(F.col("body")).alias("__v"))
+    kinds = parsed.select(
+        "request_id",
+        "received_at",
+        "__v",
+        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("__object"),
+        *[_kind(v, k).alias(f"__k_{k}") for k in ["transaction_amount", "product_cd", "card1", "threshold", *TEXT_FIELDS]],
+    )
+
+    def k(name: str) -> Column:
+        return F.col(f"__k_{name}")
 
+    fields = kinds.select(
+        "request_id",
+        "received_at",
+        "__object",
+        k("transaction_amount").alias("__amount_kind"),
+        k("threshold").alias("__threshold_kind"),
+        F.try_variant_get(v, "$.transaction_id", "bigint").alias("transaction_id"),
+        _numeric(v, "transaction_amount", k("transaction_amount")).alias("transaction_amount"),
+        _text(v, "product_cd", k("product_cd")).alias("__product"),
+        _numeric(v, "card1", k("card1")).alias("__card1"),
+        _numeric(v, "threshold", k("threshold")).alias("threshold"),
+        *[_text(v, name, k(name)).alias(f"__t_{name}") for name in TEXT_FIELDS],
+    )
+    amount, threshold, card1 = F.col("transaction_amount"), F.col("threshold"), F.col("__card1")
+    amount_missing = F.col("__amount_kind").isNull() | (F.col("__amount_kind") == "VOID")
+    t_present = F.col("__threshold_kind").isNotNull() & (F.col("__threshold_kind") != "VOID")
+    card1_int = F.when(card1 == F.floor(card1), card1.try_cast("bigint"))
     checks = [
         ("missing_transaction_amount", amount_missing),
         ("invalid_transaction_amount", ~amount_missing & (amount.isNull() | (amount < 0))),
-        ("missing_product_cd", norm_text(product).isNull()),
-        ("missing_card1", card1.isNull()),
+        ("missing_product_cd", norm_text("__product").isNull()),
+        ("missing_card1", card1_int.isNull()),
         ("invalid_threshold", t_present & (threshold.isNull() | (threshold < 0) | (threshold > 1))),
     ]
-    reasons = F.when(~is_object, F.array(F.lit("malformed_json"))).otherwise(
+    reasons = F.when(~F.col("__object"), F.array(F.lit("malformed_json"))).otherwise(
         F.filter(F.array(*[F.when(bad, F.lit(name)) for name, bad in checks]), lambda x: x.isNotNull())
     )
-    parsed = raw.select(
+    checked = fields.select(
         "request_id",
         "received_at",
         reasons.alias("reasons"),
-        F.try_variant_get(v, "$.transaction_id", "bigint").alias("transaction_id"),
-        amount.alias("transaction_amount"),
-        norm_text(product, upper=True).alias("product_cd"),
-        card1.alias("card1"),
-        *[norm_text(_text(v, k)).alias(k) for k in TEXT_FIELDS],
-        threshold.alias("threshold"),
+        "transaction_id",
+        "transaction_amount",
+        norm_text("__product", upper=True).alias("product_cd"),
+        card1_int.alias("card1"),
+        *[norm_text(f"__t_{name}").alias(name) for name in TEXT_FIELDS],
+        "threshold",
     )
     valid = F.size("reasons") == 0
-    return parsed.select(
+    return checked.select(
         "request_id",
         "received_at",
         valid.alias("is_valid"),
