@@ -278,22 +278,3 @@ def suspicious_customer_summary(
         count.cast("int").alias("pattern_count"),
     ).filter(F.col("pattern_count") > 0)
 
-
-__all__ = [
-    "amount_outliers",
-    "can_exceed",
-    "card_amount_stats",
-    "customer_baseline",
-    "customer_metrics",
-    "device_metrics",
-    "enrich_identity",
-    "gap_columns",
-    "hourly_velocity",
-    "many_devices",
-    "prev_txn_gap",
-    "region_changes",
-    "shared_devices",
-    "suspicious_customer_summary",
-    "top_outliers",
-    "with_device_key",
-]

@@ -13,12 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions import amount_bucket, norm_text, pct_half_up, round_half_up
+from cardrisk.functions import norm_text, pct_half_up, round_half_up
 from cardrisk.operators.segments import fraud_indicator, segment_rates
 
-__all__ = ["amount_bucket"]
-
-
 def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
     """Column count, stored row count and distinct TransactionID per table."""
     parts = [

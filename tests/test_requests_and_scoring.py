@@ -153,3 +153,24 @@ def test_explanations(spark, small_dir, bundle_path):
             assert len(r.explanation_points) == 3
         else:
             assert r.explanation_points[3:] == [f"Active signal: {x}." for x in s.active_signals]
+
+
+def test_rejection_by_client_against_python(spark, small_dir):
+    from collections import Counter
+
+    from cardrisk.plans.monitoring import request_rejection_by_client
+    from cardrisk.plans.requests import validated_requests
+    from cardrisk.sources.tables import read_score_requests
+
+    checked = {r.request_id: r for r in validated_requests(spark, small_dir).collect()}
+    per = {}
+    for r in read_score_requests(spark, small_dir).collect():
+        per.setdefault(r.client, []).append(checked[r.request_id])
+    got = {r.client: r for r in request_rejection_by_client(spark, small_dir).collect()}
+    assert set(got) == set(per)
+    for client, rows in per.items():
+        bad = [x for x in rows if not x.is_valid]
+        assert got[client].requests == len(rows) and got[client].rejected == len(bad)
+        reasons = Counter(reason for x in bad for reason in x.reasons)
+        top = min(reasons.items(), key=lambda kv: (-kv[1], kv[0]))[0] if reasons else None
+        assert got[client].top_reason == top
