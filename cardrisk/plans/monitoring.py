@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.operators import monitoring
+from cardrisk.plans import patterns, reports, training
 from cardrisk.plans.requests import validated_requests
-from cardrisk.sources.tables import read_model_scores, read_score_requests
+from cardrisk.session import work_path
+from cardrisk.sources.exports import write_csv_once
+from cardrisk.sources.sinks import input_signature
+from cardrisk.sources.tables import read_model_scores, read_score_requests, table_path
 
 
 def request_rejection_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +36,28 @@ SELECT model_name, CAST(scored_at AS DATE) AS score_date, COUNT(*) AS scored_row
          AS review_rate_pct
 FROM m GROUP BY 1, 2
 """
+
+
+def export_bi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the BI summary tables as CSV files and list what was written.
+
+    Tables: fraud overview, product segmentation, top suspicious patterns, top
+    amount outliers, and the model metrics, threshold and review-rate comparisons.
+    """
+    signature = input_signature(spark, [table_path(data_dir, "transactions")])
+    base = work_path(spark, "bi_exports", signature)
+    comparison = training.compare_models(spark, data_dir)
+    tables = {
+        "fraud_overview": reports.bi_fraud_overview(spark, data_dir),
+        "risk_segmentation": reports.fraud_by_product(spark, data_dir),
+        "top_suspicious_patterns": reports.top_suspicious_patterns(spark, data_dir),
+        "sql_investigation_highlights": patterns.top_outliers(spark, data_dir),
+        "ml_threshold_comparison": comparison,
+        "ml_model_metrics": training.model_comparison_table(spark, data_dir, "model_metrics"),
+        "ml_manual_review_comparison": training.model_comparison_table(spark, data_dir, "review_rates"),
+    }
+    written = []
+    for name, df in tables.items():
+        path = write_csv_once(spark, df, f"{base}/{name}")
+        written.append((name, path, spark.read.option("header", True).csv(path).count()))
+    return spark.createDataFrame(written, "table_name string, path string, row_count bigint")

@@ -15,7 +15,7 @@ from cardrisk.operators.features import COUNT_FEATURE, FAST_REPEAT_FEATURE, SERV
 from cardrisk.operators.patterns import card_amount_stats
 from cardrisk.plans.features import split_transactions
 from cardrisk.session import run_key, work_path
-from cardrisk.sources.sinks import input_signature, write_table_once
+from cardrisk.sources.sinks import finished_attempt, input_signature, write_table_once
 from cardrisk.sources.tables import table_path
 
 DEFAULT_SEED = 42
@@ -97,6 +97,13 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table_once(spark, comparison, f"{base}/threshold_comparison")
 
 
+def model_comparison_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of the tables compare_models writes: model_metrics, review_rates, threshold_comparison."""
+    compare_models(spark, data_dir)
+    base = work_path(spark, "model_comparison", _signature(spark, data_dir))
+    return spark.read.parquet(finished_attempt(spark, f"{base}/{table}"))
+
+
 def _logreg_metrics(frame: DataFrame, variant: str, feats: list[str], threshold: float) -> DataFrame:
     model = models.fit(models.LOGREG, frame, feats)
     scored = _scored(variant, models.validation_scores(model, frame))

@@ -13,7 +13,7 @@ null and not a number in [0, 1]). Extra keys are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions import norm_text
@@ -154,3 +154,19 @@ def dedup_requests(valid: DataFrame) -> DataFrame:
         )
         .select("first_request_id", "fingerprint", "request_count", "first_received_at", "last_received_at")
     )
+
+
+def read_request_files(spark: SparkSession, path: str) -> DataFrame:
+    """Request payload files (one JSON object per file) as raw request rows.
+
+    request_id is a hash of the file path, received_at the file's modification time,
+    client 'file' and body the whole file text, so files go through the same
+    validation as stored requests.
+    """
+    files = spark.read.text(path, wholetext=True)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("request_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.lit("file").alias("client"),
+        F.col("value").alias("body"),
+    )

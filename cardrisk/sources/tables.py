@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.sources.schemas import SCHEMAS
+from cardrisk.sources.sinks import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -54,3 +55,35 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identity table once per TransactionID."""
     return unique_identity(read_identity(spark, data_dir))
+
+
+# Columns the exploration screens preview, in display order.
+CANDIDATE_COLUMNS = [
+    "TransactionAmt",
+    "ProductCD",
+    "card1",
+    "card4",
+    "card6",
+    "addr1",
+    "addr2",
+    "dist1",
+    "P_emaildomain",
+    "R_emaildomain",
+    "TransactionDT",
+    "isFraud",
+]
+
+
+def candidate_columns(df: DataFrame, candidates: list[str] | None = None) -> DataFrame:
+    """Project the candidate columns that exist, in candidate order (column pruning)."""
+    wanted = candidates or CANDIDATE_COLUMNS
+    return df.select(*[c for c in wanted if c in df.columns])
+
+
+def resolve_dataset(spark: SparkSession, base: str, names: list[str] | None = None) -> str | None:
+    """`<base>/raw` when it holds every table, else `base` when it does, else None."""
+    names = names or ["transactions", "identity"]
+    for folder in (f"{base.rstrip('/')}/raw", base.rstrip("/")):
+        if all(exists(spark, table_path(folder, n)) for n in names):
+            return folder
+    return None

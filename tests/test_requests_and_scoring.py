@@ -174,3 +174,26 @@ def test_rejection_by_client_against_python(spark, small_dir):
         reasons = Counter(reason for x in bad for reason in x.reasons)
         top = min(reasons.items(), key=lambda kv: (-kv[1], kv[0]))[0] if reasons else None
         assert got[client].top_reason == top
+
+
+def test_request_files_validate_like_stored_requests(spark):
+    from cardrisk.sources.requests import read_request_files
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    # Payload files made up for the test: one valid, one truncated.
+    with open(os.path.join(folder, "a.json"), "w") as f:
+        f.write('{\n  "transaction_amount": 50,\n  "product_cd": "W",\n  "card1": 13926\n}\n')
+    with open(os.path.join(folder, "b.json"), "w") as f:
+        f.write('{"transaction_amount": 50, "product_cd"')
+    rows = validate_requests(read_request_files(spark, folder)).collect()
+    assert sorted(r.is_valid for r in rows) == [False, True]
+    assert {tuple(r.reasons) for r in rows if not r.is_valid} == {("malformed_json",)}
+
+
+def test_dataset_resolution_and_candidate_columns(spark, small_dir):
+    from cardrisk.sources.tables import candidate_columns, read_identity, resolve_dataset
+
+    assert resolve_dataset(spark, small_dir) == small_dir.rstrip("/")
+    assert resolve_dataset(spark, tempfile.mkdtemp(prefix="run-")) is None
+    cols = candidate_columns(read_identity(spark, small_dir), ["DeviceInfo", "card1", "TransactionID"]).columns
+    assert cols == ["DeviceInfo", "TransactionID"]
