@@ -10,7 +10,9 @@ from cardrisk.sources.tables import read_model_scores, transactions
 
 def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored scores once per (TransactionID, model_name) with labels."""
-    return evaluate.labelled_scores(read_model_scores(spark, data_dir), transactions(spark, data_dir))
+    return evaluate.labelled_scores(
+        read_model_scores(spark, data_dir), transactions(spark, data_dir, ["isFraud"])
+    )
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

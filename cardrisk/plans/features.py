@@ -9,6 +9,10 @@ from cardrisk.session import work_path
 from cardrisk.sources.sinks import input_signature, write_table_once
 from cardrisk.sources.tables import table_path, transactions
 
+# Columns the rule jobs read (the scan and the de-duplication use only these).
+RULE_COLUMNS = ["ProductCD", "card4", "card6", "P_emaildomain", "R_emaildomain"]
+STUDY_COLUMNS = [*RULE_COLUMNS, "isFraud", "card1", "TransactionAmt"]
+
 
 def split_transactions(
     spark: SparkSession, data_dir: str, validation_share: float = 0.2, seed: int = 42
@@ -18,19 +22,20 @@ def split_transactions(
     Every split-dependent job (card statistics, features, training) reads the same
     stored split, so the split and its de-duplication run once.
     """
-    split = features.stratified_split(transactions(spark, data_dir), validation_share, seed)
+    tx = transactions(spark, data_dir, [*STUDY_COLUMNS, "TransactionDT"])
+    split = features.stratified_split(tx, validation_share, seed)
     signature = input_signature(spark, [table_path(data_dir, "transactions")])
     return write_table_once(spark, split, work_path(spark, "split", signature, validation_share, seed))
 
 
 def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six binary risk flags per transaction."""
-    return features.rule_flags(transactions(spark, data_dir))
+    return features.rule_flags(transactions(spark, data_dir, RULE_COLUMNS))
 
 
 def rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit counts, fraud rate and fraud caught per candidate rule."""
-    return features.rule_hits(transactions(spark, data_dir))
+    return features.rule_hits(transactions(spark, data_dir, STUDY_COLUMNS))
 
 
 def stratified_split(
@@ -64,12 +69,12 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each candidate feature per class."""
-    return features.feature_class_means(transactions(spark, data_dir))
+    return features.feature_class_means(transactions(spark, data_dir, STUDY_COLUMNS))
 
 
 def rule_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share-of-signals rule score evaluated at three thresholds."""
-    return features.rule_score_evaluation(transactions(spark, data_dir))
+    return features.rule_score_evaluation(transactions(spark, data_dir, STUDY_COLUMNS))
 
 
 # ---- reference SQL (DuckDB) -----------------------------------------------------------

@@ -28,17 +28,19 @@ def ingest_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount percentiles within a 0.1% rank error."""
-    return approx.approx_amount_quantiles(transactions(spark, data_dir))
+    return approx.approx_amount_quantiles(transactions(spark, data_dir, ["TransactionAmt"]))
 
 
 def approx_shared_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct cards per device key, for shared-device screening."""
-    return approx.approx_shared_devices(transactions(spark, data_dir), identity(spark, data_dir))
+    return approx.approx_shared_devices(
+        transactions(spark, data_dir, ["card1"]), identity(spark, data_dir, ["DeviceType", "DeviceInfo"])
+    )
 
 
 def approx_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct cards overall and per product segment."""
-    return approx.approx_customer_count(transactions(spark, data_dir))
+    return approx.approx_customer_count(transactions(spark, data_dir, ["ProductCD", "card1"]))
 
 
 # ---- reference SQL (DuckDB) -----------------------------------------------------------

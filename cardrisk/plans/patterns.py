@@ -9,15 +9,20 @@ from cardrisk.session import work_path
 from cardrisk.sources.sinks import input_signature, write_table_once
 from cardrisk.sources.tables import identity, read_transactions, table_path, transactions
 
+# Columns the jobs read (the scan and the de-duplication use only these).
+CARD_COLUMNS = ["card1", "TransactionAmt", "isFraud"]
+AMOUNT_COLUMNS = ["card1", "TransactionAmt"]
+DEVICE_COLUMNS = ["DeviceType", "DeviceInfo"]
+
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card proxy: volume, total and average amount, fraud count."""
-    return patterns.customer_metrics(transactions(spark, data_dir))
+    return patterns.customer_metrics(transactions(spark, data_dir, CARD_COLUMNS))
 
 
 def enrich_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions with DeviceType and DeviceInfo, written as the enriched table."""
-    df = patterns.enrich_identity(transactions(spark, data_dir), identity(spark, data_dir))
+    df = patterns.enrich_identity(transactions(spark, data_dir), identity(spark, data_dir, DEVICE_COLUMNS))
     sources = [table_path(data_dir, "transactions"), table_path(data_dir, "identity")]
     base = work_path(spark, "enriched_transactions", input_signature(spark, sources))
     return write_table_once(spark, df, base)
@@ -25,38 +30,44 @@ def enrich_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device key: volume, amounts, fraud and distinct cards."""
-    return patterns.device_metrics(transactions(spark, data_dir), identity(spark, data_dir))
+    return patterns.device_metrics(
+        transactions(spark, data_dir, CARD_COLUMNS), identity(spark, data_dir, DEVICE_COLUMNS)
+    )
 
 
 def hourly_velocity(spark: SparkSession, data_dir: str, min_tx: int = 5) -> DataFrame:
     """(card, relative hour) pairs with at least min_tx transactions."""
-    return patterns.hourly_velocity(transactions(spark, data_dir), min_tx)
+    return patterns.hourly_velocity(
+        transactions(spark, data_dir, ["card1", "TransactionDT", "TransactionAmt"]), min_tx
+    )
 
 
 def customer_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card amount baseline with the mean + 3 deviations threshold."""
-    return patterns.customer_baseline(transactions(spark, data_dir))
+    return patterns.customer_baseline(transactions(spark, data_dir, AMOUNT_COLUMNS))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
     """Transactions above their card's mean + k sample deviations."""
-    return patterns.amount_outliers(transactions(spark, data_dir), k)
+    return patterns.amount_outliers(transactions(spark, data_dir, AMOUNT_COLUMNS), k)
 
 
 def top_outliers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The n largest amount outliers, rounded for display."""
-    return patterns.top_outliers(transactions(spark, data_dir), n)
+    return patterns.top_outliers(transactions(spark, data_dir, AMOUNT_COLUMNS), n)
 
 
 def many_devices(spark: SparkSession, data_dir: str, min_devices: int = 3) -> DataFrame:
     """Cards seen on at least min_devices device keys."""
-    return patterns.many_devices(transactions(spark, data_dir), identity(spark, data_dir), min_devices)
+    return patterns.many_devices(
+        transactions(spark, data_dir, ["card1"]), identity(spark, data_dir, DEVICE_COLUMNS), min_devices
+    )
 
 
 def shared_devices(spark: SparkSession, data_dir: str, min_customers: int = 3) -> DataFrame:
     """Device keys used by at least min_customers cards."""
     return patterns.shared_devices(
-        transactions(spark, data_dir), identity(spark, data_dir), min_customers
+        transactions(spark, data_dir, ["card1"]), identity(spark, data_dir, DEVICE_COLUMNS), min_customers
     )
 
 
@@ -76,7 +87,8 @@ def prev_txn_gap(spark: SparkSession, data_dir: str, fast_seconds: int = 60) ->
 def suspicious_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which suspicious patterns fire for each card."""
     return patterns.suspicious_customer_summary(
-        transactions(spark, data_dir), identity(spark, data_dir)
+        transactions(spark, data_dir, [*CARD_COLUMNS, "TransactionDT", "addr1"]),
+        identity(spark, data_dir, DEVICE_COLUMNS),
     )
 
 

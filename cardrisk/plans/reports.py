@@ -7,64 +7,69 @@ from pyspark.sql import DataFrame, SparkSession
 from cardrisk.operators import profile, segments
 from cardrisk.sources.tables import identity, table_path, transactions
 
+# Columns each family of reports reads (the scan and the de-duplication use only these).
+TEXT_COLUMNS = ["isFraud", "ProductCD", "card4", "card6", "P_emaildomain", "R_emaildomain"]
+REGION_COLUMNS = ["isFraud", "addr1", "ProductCD"]
+SUMMARY_COLUMNS = ["isFraud", "TransactionAmt", "card1"]
+
 
 # ---- segment reports -------------------------------------------------------------
 
 def fraud_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate per normalized ProductCD."""
-    return segments.fraud_by_product(transactions(spark, data_dir))
+    return segments.fraud_by_product(transactions(spark, data_dir, ["isFraud", "ProductCD"]))
 
 
 def fraud_by_card4(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate per normalized card network."""
-    return segments.fraud_by_card4(transactions(spark, data_dir))
+    return segments.fraud_by_card4(transactions(spark, data_dir, ["isFraud", "card4"]))
 
 
 def fraud_by_card6(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate per normalized card type."""
-    return segments.fraud_by_card6(transactions(spark, data_dir))
+    return segments.fraud_by_card6(transactions(spark, data_dir, ["isFraud", "card6"]))
 
 
 def fraud_by_p_email(spark: SparkSession, data_dir: str, min_tx: int = 100) -> DataFrame:
     """Fraud rate per purchaser domain with at least min_tx transactions."""
-    return segments.fraud_by_p_email(transactions(spark, data_dir), min_tx)
+    return segments.fraud_by_p_email(transactions(spark, data_dir, ["isFraud", "P_emaildomain"]), min_tx)
 
 
 def fraud_by_r_email(spark: SparkSession, data_dir: str, min_tx: int = 100) -> DataFrame:
     """Fraud rate per recipient domain with at least min_tx transactions."""
-    return segments.fraud_by_r_email(transactions(spark, data_dir), min_tx)
+    return segments.fraud_by_r_email(transactions(spark, data_dir, ["isFraud", "R_emaildomain"]), min_tx)
 
 
 def fraud_by_amount_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate per amount band."""
-    return segments.fraud_by_amount_bucket(transactions(spark, data_dir))
+    return segments.fraud_by_amount_bucket(transactions(spark, data_dir, ["isFraud", "TransactionAmt"]))
 
 
 def region_product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and fraud rate per (region, product) pair."""
-    return segments.region_product_metrics(transactions(spark, data_dir))
+    return segments.region_product_metrics(transactions(spark, data_dir, REGION_COLUMNS))
 
 
 def region_product_suspicious(spark: SparkSession, data_dir: str, min_tx: int = 20) -> DataFrame:
     """(region, product) pairs with enough volume for review."""
-    return segments.region_product_suspicious(transactions(spark, data_dir), min_tx)
+    return segments.region_product_suspicious(transactions(spark, data_dir, REGION_COLUMNS), min_tx)
 
 
 def overall_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, fraud transactions and the fraud rate to 2 and 4 decimals."""
-    return segments.overall_fraud_rate(transactions(spark, data_dir))
+    return segments.overall_fraud_rate(transactions(spark, data_dir, ["isFraud"]))
 
 
 def r_email_top(spark: SparkSession, data_dir: str, min_tx: int = 100, n: int = 12) -> DataFrame:
     """Top n riskiest recipient domains, missing shown as a label."""
-    return segments.r_email_top(transactions(spark, data_dir), min_tx, n)
+    return segments.r_email_top(transactions(spark, data_dir, ["isFraud", "R_emaildomain"]), min_tx, n)
 
 
 def top_suspicious_patterns(
     spark: SparkSession, data_dir: str, n: int = 20, min_tx: int = 100
 ) -> DataFrame:
     """Top n segments by fraud rate across product and both email domains."""
-    return segments.top_suspicious_patterns(transactions(spark, data_dir), n, min_tx)
+    return segments.top_suspicious_patterns(transactions(spark, data_dir, TEXT_COLUMNS), n, min_tx)
 
 
 def pinned_segment(
@@ -75,12 +80,16 @@ def pinned_segment(
     n: int = 10,
 ) -> DataFrame:
     """Segment table with the chosen segment pinned first and the portfolio rate."""
-    return segments.pinned_segment(spark, transactions(spark, data_dir), column, value, n)
+    return segments.pinned_segment(
+        spark, transactions(spark, data_dir, ["isFraud", column]), column, value, n
+    )
 
 
 def segment_risk_report(spark: SparkSession, data_dir: str, min_tx: int = 100) -> DataFrame:
     """All segment dimensions in one table with lift over the portfolio."""
-    return segments.segment_risk_report(transactions(spark, data_dir), min_tx)
+    return segments.segment_risk_report(
+        transactions(spark, data_dir, [*TEXT_COLUMNS, "TransactionAmt"]), min_tx
+    )
 
 
 # ---- profiles ----------------------------------------------------------------------
@@ -107,72 +116,72 @@ def missing_ranking(spark: SparkSession, data_dir: str, n: int = 20) -> DataFram
 
 def identity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of transactions with an identity record."""
-    return profile.identity_coverage(transactions(spark, data_dir), identity(spark, data_dir))
+    return profile.identity_coverage(transactions(spark, data_dir, []), identity(spark, data_dir, []))
 
 
 def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and share per label value."""
-    return profile.target_distribution(transactions(spark, data_dir))
+    return profile.target_distribution(transactions(spark, data_dir, ["isFraud"]))
 
 
 def class_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud and non-fraud counts with the fraud rate."""
-    return profile.class_imbalance(transactions(spark, data_dir))
+    return profile.class_imbalance(transactions(spark, data_dir, ["isFraud"]))
 
 
 def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline numbers: volume, fraud share, average amount, customer proxies."""
-    return profile.eda_summary(transactions(spark, data_dir))
+    return profile.eda_summary(transactions(spark, data_dir, SUMMARY_COLUMNS))
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, customer proxies, average and largest amount."""
-    return profile.dataset_overview(transactions(spark, data_dir))
+    return profile.dataset_overview(transactions(spark, data_dir, SUMMARY_COLUMNS))
 
 
 def bi_fraud_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row fraud overview for BI export."""
-    return profile.bi_fraud_overview(transactions(spark, data_dir))
+    return profile.bi_fraud_overview(transactions(spark, data_dir, SUMMARY_COLUMNS))
 
 
 def amount_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest, mean and largest amount."""
-    return profile.amount_metrics(transactions(spark, data_dir))
+    return profile.amount_metrics(transactions(spark, data_dir, ["TransactionAmt"]))
 
 
 def amount_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and upper percentiles of the amount."""
-    return profile.amount_describe(transactions(spark, data_dir))
+    return profile.amount_describe(transactions(spark, data_dir, ["TransactionAmt"]))
 
 
 def amount_describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount statistics for fraud and non-fraud rows, rounded to cents."""
-    return profile.amount_describe_by_class(transactions(spark, data_dir))
+    return profile.amount_describe_by_class(transactions(spark, data_dir, ["isFraud", "TransactionAmt"]))
 
 
 def dt_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the relative transaction time."""
-    return profile.dt_describe(transactions(spark, data_dir))
+    return profile.dt_describe(transactions(spark, data_dir, ["TransactionDT"]))
 
 
 def amount_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width amount histogram, empty bins included."""
-    return profile.amount_histogram(spark, transactions(spark, data_dir), bins)
+    return profile.amount_histogram(spark, transactions(spark, data_dir, ["TransactionAmt"]), bins)
 
 
 def amount_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and points beyond them."""
-    return profile.amount_boxplot_stats(transactions(spark, data_dir))
+    return profile.amount_boxplot_stats(transactions(spark, data_dir, ["TransactionAmt"]))
 
 
 def categorical_summary(spark: SparkSession, data_dir: str, top_n: int = 15) -> DataFrame:
     """Top values of each categorical column with fraud rates."""
-    return profile.categorical_summary(transactions(spark, data_dir), None, top_n)
+    return profile.categorical_summary(transactions(spark, data_dir, TEXT_COLUMNS), None, top_n)
 
 
 def time_decile_summary(spark: SparkSession, data_dir: str, q: int = 10) -> DataFrame:
     """Fraud rate over equal-frequency bins of relative time."""
-    return profile.time_decile_summary(transactions(spark, data_dir), q)
+    return profile.time_decile_summary(transactions(spark, data_dir, ["isFraud", "TransactionDT"]), q)
 
 
 # ---- reference SQL (DuckDB; tables as views under their names) ----------------------

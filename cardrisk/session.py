@@ -53,4 +53,7 @@ def run_key(*parts: object) -> str:
 
 
 def work_path(spark: SparkSession, job: str, *key_parts: object) -> str:
-    return f"{work_root(spark)}/{job}/{run_key(*key_parts)}"
+    """Folder of a job's written output, keyed by its inputs, parameters and library version."""
+    from cardrisk import __version__
+
+    return f"{work_root(spark)}/{job}/{run_key(__version__, *key_parts)}"

@@ -47,14 +47,28 @@ def unique_identity(identity: DataFrame) -> DataFrame:
     return identity.dropDuplicates(["TransactionID"])
 
 
-def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions table once per TransactionID."""
-    return unique_transactions(read_transactions(spark, data_dir))
+def unique_rows(df: DataFrame, key: str, columns: list[str] | None) -> DataFrame:
+    """Rows once per `key`, keeping `columns` (all columns when None).
 
+    Copies of a key are identical rows, so a distinct over the key and the wanted
+    columns drops them exactly. That distinct is a hash aggregate over only the
+    columns the job reads (the scan is pruned to them); a `dropDuplicates` keeping
+    every column would sort-aggregate text columns instead.
+    """
+    if columns is None:
+        return df.dropDuplicates([key])
+    wanted = [key, *[c for c in dict.fromkeys(columns) if c != key]]
+    return df.select(*wanted).distinct()
 
-def identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The identity table once per TransactionID."""
-    return unique_identity(read_identity(spark, data_dir))
+
+def transactions(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The transactions table once per TransactionID (optionally only some columns)."""
+    return unique_rows(read_transactions(spark, data_dir), "TransactionID", columns)
+
+
+def identity(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The identity table once per TransactionID (optionally only some columns)."""
+    return unique_rows(read_identity(spark, data_dir), "TransactionID", columns)
 
 
 # Columns the exploration screens preview, in display order.
