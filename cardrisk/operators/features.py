@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions import flag, norm_text, pct_half_up
-from cardrisk.operators.evaluate import precision_recall_f1, roc_auc, threshold_counts
+from cardrisk.operators.evaluate import precision_recall_f1
 from cardrisk.operators.patterns import can_exceed, card_amount_stats
 from cardrisk.operators.segments import fraud_indicator
 from cardrisk.operators.sequence import with_previous
@@ -357,17 +357,64 @@ def rule_hits(tx: DataFrame, domains: list[str] = DEFAULT_RULE_DOMAINS, k: float
 def rule_score_evaluation(
     tx: DataFrame, thresholds: list[float] = (0.3, 0.5, 0.7), k: float = 3.0
 ) -> DataFrame:
-    """Share of seven binary signals as a score, evaluated like a model score."""
+    """Share of seven binary signals as a score, evaluated like a model score.
+
+    The score takes at most eight values, so rows are counted once per value (one
+    pass over the transactions); threshold counts and the tie-aware ROC AUC are
+    derived from that table of at most eight rows.
+    """
     feats = candidate_features(tx, k)
     signals = [c for c in feats.columns if c.startswith("feat_") and c != "feat_amount_log1p"]
-    score = sum(F.col(c) for c in signals) / F.lit(float(len(signals)))
-    scored = feats.select(score.alias("score"), F.col("isFraud").alias("label"))
-    counts = threshold_counts(scored, [], list(thresholds)).withColumns(precision_recall_f1())
-    auc = roc_auc(scored, []).select("roc_auc")
-    auc_value = F.first("roc_auc")
-    joined = counts.withColumn("__k", F.lit(1)).join(
-        auc.withColumn("__k", F.lit(1)).groupBy("__k").agg(auc_value.alias("roc_auc")), "__k", "left"
+    label = F.col("isFraud")
+    by_score = feats.groupBy(sum(F.col(c) for c in signals).alias("units")).agg(
+        F.count_if(label == 1).alias("pos"), F.count_if(label != 1).alias("neg")
+    )
+    # At most len(signals) + 1 rows: a window over all of them is bounded.
+    below = Window.orderBy("units").rowsBetween(Window.unboundedPreceding, -1)
+    by_score = by_score.withColumns(
+        {
+            "score": F.col("units") / F.lit(float(len(signals))),
+            "below": F.coalesce(F.sum("neg").over(below), F.lit(0)),
+        }
+    )
+    aggs = [
+        F.sum("pos").alias("P"),
+        F.sum("neg").alias("N"),
+        F.sum(F.col("pos").cast("double") * (F.col("below") + F.col("neg") * 0.5)).alias("U"),
+    ]
+    for i, t in enumerate(thresholds):
+        hit = F.col("score") >= F.lit(float(t))
+        aggs += [
+            F.sum(F.when(hit, F.col("pos")).otherwise(0)).alias(f"tp{i}"),
+            F.sum(F.when(hit, F.col("neg")).otherwise(0)).alias(f"fp{i}"),
+        ]
+    wide = by_score.agg(*aggs)
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(float(t)).alias("threshold"),
+                    F.col(f"tp{i}").alias("tp"),
+                    F.col(f"fp{i}").alias("fp"),
+                )
+                for i, t in enumerate(thresholds)
+            ]
+        )
+    )
+    p, n = F.col("P"), F.col("N")
+    counts = wide.select(
+        rows.alias("r"),
+        F.when((p > 0) & (n > 0), F.col("U") / (p.cast("double") * n.cast("double"))).alias("roc_auc"),
+        "P",
+        "N",
+    ).select(
+        "r.threshold",
+        F.col("r.tp").cast("long").alias("tp"),
+        F.col("r.fp").cast("long").alias("fp"),
+        (F.col("P") - F.col("r.tp")).cast("long").alias("fn"),
+        (F.col("N") - F.col("r.fp")).cast("long").alias("tn"),
+        "roc_auc",
     )
-    return joined.select(
+    return counts.withColumns(precision_recall_f1()).select(
         "threshold", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "roc_auc"
     )
