@@ -7,6 +7,11 @@ the first row of a block gets its predecessor from the last row of the key's
 previous non-empty block. Block summaries are one row per (key, block), so the
 only per-key window runs over at most (time span / block size) rows per key.
 The result is exact: the same predecessor a single sorted pass would give.
+
+Block size trades the largest task against the size of the block summary. With
+one-hour blocks a card holding a tenth of a 182-day table puts about 1/44,000 of
+all rows in its largest block, while ordinary cards, which pay in bursts within
+an hour, add about one summary row per burst.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_SECONDS = 86_400
+DEFAULT_BLOCK_SECONDS = 3_600
 
 
 def with_previous(
