@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions import flag, norm_text, pct_half_up
@@ -418,3 +418,34 @@ def rule_score_evaluation(
     return counts.withColumns(precision_recall_f1()).select(
         "threshold", "tp", "fp", "fn", "tn", "precision", "recall", "f1", "roc_auc"
     )
+
+
+# The five candidate rules: name, the signal it checks, and how the scoring uses it.
+RULE_DESCRIPTIONS = [
+    ("productcd_c_flag", "ProductCD = C", "risk flag / score boost"),
+    ("card4_discover_flag", "card4 = discover", "risk flag / manual review boost"),
+    ("card6_credit_flag", "card6 = credit", "risk flag / score boost"),
+    ("high_risk_email_flag", "P/R email domain in suspicious set", "soft signal in score"),
+    ("amount_deviation_flag", "TransactionAmt > avg + 3 * std by card1", "manual review trigger"),
+]
+
+
+def rule_catalog(
+    spark: SparkSession,
+    tx: DataFrame,
+    domains: list[str] = DEFAULT_RULE_DOMAINS,
+    k: float = 3.0,
+) -> DataFrame:
+    """The candidate rules with their signal, measured evidence and intended use.
+
+    Evidence is the fraud rate among the rows each rule flags, measured on `tx`.
+    """
+    descriptions = spark.createDataFrame(RULE_DESCRIPTIONS, "rule_name string, signal string, usage string")
+    hits = rule_hits(tx, domains, k)
+    evidence = F.coalesce(
+        F.concat(F.lit("fraud_rate_pct = "), F.format_number("hit_fraud_rate_pct", 2), F.lit("%")),
+        F.lit("no flagged transactions"),
+    )
+    return F.broadcast(descriptions).join(hits, "rule_name", "left").select(
+        "rule_name", "signal", evidence.alias("evidence"), "usage", "hit_count", "hit_fraud_rate_pct"
+    )

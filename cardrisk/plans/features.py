@@ -38,6 +38,11 @@ def rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.rule_hits(transactions(spark, data_dir, STUDY_COLUMNS))
 
 
+def rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate rules with their signal, measured fraud rate and intended use."""
+    return features.rule_catalog(spark, transactions(spark, data_dir, STUDY_COLUMNS))
+
+
 def stratified_split(
     spark: SparkSession, data_dir: str, validation_share: float = 0.2, seed: int = 42
 ) -> DataFrame:

@@ -90,3 +90,15 @@ def test_feature_frame_against_pandas(spark, small_dir):
         assert f.feat_card1_prev_txn_under_60s_flag == fast
     unseen = frame[~frame.index.isin(tx.dropna(subset=["mean"]).TransactionID)]
     assert (unseen.feat_amount_gt_card1_avg_plus_3std == 0).all()
+
+
+def test_rule_catalog_evidence_matches_hits(spark, small_dir):
+    from cardrisk.plans.features import rule_catalog, rule_hits
+
+    hits = {r.rule_name: r for r in rule_hits(spark, small_dir).collect()}
+    rows = rule_catalog(spark, small_dir).collect()
+    assert {r.rule_name for r in rows} == set(hits)
+    for r in rows:
+        rate = hits[r.rule_name].hit_fraud_rate_pct
+        assert r.hit_count == hits[r.rule_name].hit_count
+        assert r.evidence == ("no flagged transactions" if rate is None else f"fraud_rate_pct = {rate:,.2f}%")
