@@ -144,7 +144,7 @@ class Bundle:
 
 def save_bundle(spark: SparkSession, bundle: Bundle, base: str) -> str:
     """Write the bundle into a fresh attempt folder; the metadata is written last."""
-    path = f"{base.rstrip('/')}/attempt={uuid.uuid4().hex}"
+    path = f"{base.rstrip('/')}/attempt-{uuid.uuid4().hex}"
     bundle.model.write().save(f"{path}/model")
     bundle.card_stats.write.mode("errorifexists").parquet(f"{path}/card_stats")
     meta = {
@@ -164,7 +164,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, base: str) -> str:
 def find_bundle(spark: SparkSession, base: str) -> str | None:
     """A finished bundle under `base` (its metadata was written), or None."""
     for child in list_children(spark, base):
-        if child.rsplit("/", 1)[-1].startswith("attempt=") and exists(
+        if child.rsplit("/", 1)[-1].startswith("attempt-") and exists(
             spark, f"{child}/metadata/_SUCCESS"
         ):
             return child

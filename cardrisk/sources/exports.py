@@ -17,6 +17,6 @@ def write_csv_once(spark: SparkSession, df: DataFrame, base: str) -> str:
     """
     done = finished_attempt(spark, base)
     if done is None:
-        done = f"{base.rstrip('/')}/attempt={uuid.uuid4().hex}"
+        done = f"{base.rstrip('/')}/attempt-{uuid.uuid4().hex}"
         df.coalesce(1).write.mode("errorifexists").option("header", True).csv(done)
     return done

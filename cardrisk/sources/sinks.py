@@ -1,6 +1,6 @@
 """Idempotent table writes on any Hadoop-compatible file system.
 
-A job's output lives under `<base>/<key>/attempt=<id>/`. A finished attempt carries
+A job's output lives under `<base>/<key>/attempt-<id>/`. A finished attempt carries
 Spark's `_SUCCESS` marker; a rerun with the same key reads the finished attempt
 instead of writing again, and an attempt cut short by a stop is simply ignored.
 Nothing is ever deleted, so a rerun can neither double nor lose rows.
@@ -53,7 +53,7 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
 
 def finished_attempt(spark: SparkSession, base: str) -> str | None:
     for child in list_children(spark, base):
-        if child.rsplit("/", 1)[-1].startswith("attempt=") and exists(spark, f"{child}/_SUCCESS"):
+        if child.rsplit("/", 1)[-1].startswith("attempt-") and exists(spark, f"{child}/_SUCCESS"):
             return child
     return None
 
@@ -67,7 +67,7 @@ def write_table_once(
     """Write `df` as Parquet under `base` unless a finished copy exists; return the table."""
     done = finished_attempt(spark, base)
     if done is None:
-        done = f"{base.rstrip('/')}/attempt={uuid.uuid4().hex}"
+        done = f"{base.rstrip('/')}/attempt-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
