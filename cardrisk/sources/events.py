@@ -1,9 +1,14 @@
 """Append-only score event table (Parquet, partitioned by event date).
 
-Appends are idempotent: an event whose id is already in the table is not written
-again, so rerunning a batch after a stop adds only what is missing. The table is
-created with its fixed schema when absent, and rows with a null in a required
-column are refused before anything is written.
+Appends are idempotent. Each appended batch of events has a key; a "started"
+marker (holding the day the first attempt began) is written before appending and a
+"published" marker after. Rerunning a published batch writes nothing; a batch with
+no earlier attempt appends directly; a batch whose earlier attempt stopped midway
+appends only events whose id is not yet stored, checking only the event dates since
+that attempt began (partition pruning on event_date). Markers live in `_batches/`
+inside the table folder, which table readers ignore. Without a key, the check runs
+against the whole table. The table is created with its fixed schema when absent, and
+rows with a null in a required column are refused before anything is written.
 """
 
 from __future__ import annotations
@@ -12,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardrisk.sources.sinks import exists
+from cardrisk.session import run_key
+from cardrisk.sources.sinks import exists, finished_attempt, write_table_once
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -55,14 +61,9 @@ def check_required(events: DataFrame) -> None:
         raise ValueError(f"score events with a null required column ({', '.join(REQUIRED)})")
 
 
-def append_events(spark: SparkSession, events: DataFrame, path: str) -> int:
-    """Append the events not yet in the table; returns how many were written."""
-    ensure_event_table(spark, path)
-    events = events.select(*EVENT_COLUMNS)
-    check_required(events)
-    existing = read_events(spark, path).select("event_id")
-    new = events.join(existing, "event_id", "left_anti").dropDuplicates(["event_id"])
-    new = new.withColumn("event_date", F.to_date("created_at")).persist()
+def _append_new(events: DataFrame, path: str) -> int:
+    new = events.dropDuplicates(["event_id"]).withColumn("event_date", F.to_date("created_at"))
+    new = new.persist()
     try:
         n = new.count()
         if n:
@@ -70,3 +71,31 @@ def append_events(spark: SparkSession, events: DataFrame, path: str) -> int:
         return n
     finally:
         new.unpersist()
+
+
+def append_events(
+    spark: SparkSession, events: DataFrame, path: str, batch_key: str | None = None
+) -> int:
+    """Append the events not yet in the table; returns how many were written."""
+    ensure_event_table(spark, path)
+    events = events.select(*EVENT_COLUMNS)
+    check_required(events)
+    if batch_key is None:
+        existing = read_events(spark, path).select("event_id")
+        return _append_new(events.join(existing, "event_id", "left_anti"), path)
+    marks = f"{path.rstrip('/')}/_batches/{run_key(batch_key)}"
+    if finished_attempt(spark, f"{marks}/published"):
+        return 0
+    started = finished_attempt(spark, f"{marks}/started")
+    if started is None:
+        write_table_once(
+            spark, spark.range(1).select(F.current_date().alias("since")), f"{marks}/started"
+        )
+        todo = events
+    else:
+        since = spark.read.parquet(started).first()["since"]
+        existing = read_events(spark, path).filter(F.col("event_date") >= F.lit(since))
+        todo = events.join(existing.select("event_id"), "event_id", "left_anti")
+    n = _append_new(todo, path)
+    write_table_once(spark, spark.range(1).select(F.lit(n).alias("appended")), f"{marks}/published")
+    return n

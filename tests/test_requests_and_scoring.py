@@ -197,3 +197,23 @@ def test_dataset_resolution_and_candidate_columns(spark, small_dir):
     assert resolve_dataset(spark, tempfile.mkdtemp(prefix="run-")) is None
     cols = candidate_columns(read_identity(spark, small_dir), ["DeviceInfo", "card1", "TransactionID"]).columns
     assert cols == ["DeviceInfo", "TransactionID"]
+
+
+def test_event_batches_resume_after_a_partial_append(spark, small_dir, bundle_path):
+    from cardrisk.session import run_key
+    from cardrisk.sources.events import _append_new
+    from cardrisk.sources.sinks import write_table_once
+
+    scored = scoring_jobs.scored_requests(spark, small_dir, bundle_path)
+    events = scoring.score_events(scored, "batch")
+    n = scored.count()
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "events")
+    append_events(spark, events.limit(0), path, batch_key="other")
+    # an earlier attempt of batch "b" started, appended half of its events, then stopped
+    marks = os.path.join(path, "_batches", run_key("b"))
+    write_table_once(spark, spark.range(1).select(F.current_date().alias("since")), f"{marks}/started")
+    half = _append_new(events.filter(F.col("request_id") % 2 == 0).select(*read_events(spark, path).columns[:-1]), path)
+    assert append_events(spark, events, path, batch_key="b") == n - half
+    assert append_events(spark, events, path, batch_key="b") == 0
+    stored = read_events(spark, path)
+    assert stored.count() == n == stored.select("event_id").distinct().count()
