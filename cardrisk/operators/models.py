@@ -80,7 +80,7 @@ def forest_estimator(
                 maxDepth=max_depth,
                 minInstancesPerNode=min_leaf,
                 featureSubsetStrategy="sqrt",
-                maxBins=64,
+                maxBins=32,
                 maxMemoryInMB=1024,
                 cacheNodeIds=True,
                 seed=seed,
