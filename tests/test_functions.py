@@ -63,3 +63,11 @@ def test_float_text_matches_python_repr(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(float_text("x")).collect()]
     assert got == [repr(v) for v in values]
+
+
+def test_command_line_lists_every_job():
+    from cardrisk.__main__ import jobs
+
+    names = set(jobs())
+    assert {"fraud_by_product", "score_request_batch", "stream_prev_gap", "rule_catalog"} <= names
+    assert len(names) >= 90
