@@ -58,7 +58,9 @@ def unique_rows(df: DataFrame, key: str, columns: list[str] | None) -> DataFrame
     if columns is None:
         return df.dropDuplicates([key])
     wanted = [key, *[c for c in dict.fromkeys(columns) if c != key]]
-    return df.select(*wanted).distinct()
+    # Partitioned on the key alone: the distinct needs no further shuffle, and joins
+    # on the key (identity, labels) reuse this partitioning.
+    return df.select(*wanted).repartition(key).distinct()
 
 
 def transactions(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
