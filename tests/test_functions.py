@@ -71,3 +71,19 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"fraud_by_product", "score_request_batch", "stream_prev_gap", "rule_catalog"} <= names
     assert len(names) >= 90
+
+
+def test_pct_half_up_matches_exact_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    rng = random.Random(5)
+    pairs = [(rng.randint(0, n), n) for n in (rng.randint(1, 10**7) for _ in range(2000))]
+    pairs += [(1, 8), (1, 16), (5, 40000), (1, 200000), (3, 3)]  # exact ties at 2 and 4 decimals
+    df = spark.createDataFrame(pairs, "f long, n long")
+    got = df.select("f", "n", pct_half_up("f", "n", 2).alias("p2"), pct_half_up("f", "n", 4).alias("p4")).collect()
+    for r in got:
+        for digits, value in ((2, r.p2), (4, r.p4)):
+            scaled = Fraction(100 * r.f, r.n) * 10**digits
+            expected = (scaled + Fraction(1, 2)).__floor__() / 10**digits
+            assert value == float(expected), (r.f, r.n, digits)

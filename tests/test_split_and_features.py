@@ -102,3 +102,18 @@ def test_rule_catalog_evidence_matches_hits(spark, small_dir):
         rate = hits[r.rule_name].hit_fraud_rate_pct
         assert r.hit_count == hits[r.rule_name].hit_count
         assert r.evidence == ("no flagged transactions" if rate is None else f"fraud_rate_pct = {rate:,.2f}%")
+
+
+def test_split_quotas_on_tiny_and_extreme_classes(spark):
+    def split(rows):
+        df = spark.createDataFrame(rows, "TransactionID long, isFraud int")
+        return stratified_split(df, 0.2, 42).toPandas()
+
+    one_fraud = split([(i, 1 if i == 7 else 0) for i in range(23)])
+    assert (one_fraud[one_fraud.isFraud == 1].split == "train").all()  # round(0.2) = 0
+    assert (one_fraud[one_fraud.isFraud == 0].split == "validation").sum() == 4  # round(4.4)
+    no_fraud = split([(i, 0) for i in range(10)])
+    assert (no_fraud.split == "validation").sum() == 2
+    all_fraud = split([(i, 1) for i in range(3)])
+    assert (all_fraud.split == "validation").sum() == 1  # round(0.6)
+    assert len(split([(1, 0)])) == 1
