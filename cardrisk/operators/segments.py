@@ -163,19 +163,29 @@ def pinned_segment(
         }
     )
     is_chosen = F.col("segment_value").eqNullSafe(F.lit(chosen))
+    # The chosen segment's row, or a zero row when it is absent: one aggregate over the
+    # (at most one) matching segment row and a zero row.
+    zero = spark.range(1).select(
+        F.lit(chosen).cast("string").alias("segment_value"),
+        F.lit(0).cast("long").alias("tx_count"),
+        F.lit(0).cast("long").alias("fraud_tx_count"),
+        F.lit(0.0).alias("fraud_rate_pct"),
+        F.lit(None).cast("long").alias("all_tx"),
+        F.lit(None).cast("long").alias("all_fraud"),
+    )
     chosen_row = (
-        spark.range(1)
-        .select(F.lit(chosen).cast("string").alias("segment_value"))
-        .join(seg, "segment_value", "left")
-        .select(
-            "segment_value",
-            F.coalesce("tx_count", F.lit(0)).cast("long").alias("tx_count"),
-            F.coalesce("fraud_tx_count", F.lit(0)).cast("long").alias("fraud_tx_count"),
-            F.coalesce("fraud_rate_pct", F.lit(0.0)).alias("fraud_rate_pct"),
-            "all_tx",
-            "all_fraud",
-            F.lit(0).alias("pin"),
+        seg.filter(is_chosen)
+        .select(*zero.columns)
+        .unionByName(zero)
+        .agg(
+            F.first("segment_value").alias("segment_value"),
+            F.max("tx_count").alias("tx_count"),
+            F.max("fraud_tx_count").alias("fraud_tx_count"),
+            F.max("fraud_rate_pct").alias("fraud_rate_pct"),
+            F.max("all_tx").alias("all_tx"),
+            F.max("all_fraud").alias("all_fraud"),
         )
+        .withColumn("pin", F.lit(0))
     )
     order = [
         F.col("fraud_rate_pct").desc(),

@@ -192,10 +192,10 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _scored(bundle.model_name, models.validation_scores(bundle.model, frame))
     metrics = evaluate.binary_metrics(scored, bundle.threshold, digits=6)
     sizes = frame.agg(
-        F.count_if(F.col("split") == "train").alias("train_rows"),
-        F.count_if(F.col("split") == "validation").alias("validation_rows"),
-    )
-    return metrics.join(sizes.withColumn("model_name", F.lit(bundle.model_name)), "model_name").select(
+        F.count_if(F.col("split") == "train").alias("train"),
+        F.count_if(F.col("split") == "validation").alias("validation"),
+    ).first()
+    return metrics.select(
         "model_name",
         F.lit(bundle.model_version).alias("model_version"),
         "threshold",
@@ -203,6 +203,6 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "recall",
         "f1",
         "roc_auc",
-        F.col("train_rows").cast("long").alias("train_rows"),
-        F.col("validation_rows").cast("long").alias("validation_rows"),
+        F.lit(sizes["train"]).cast("long").alias("train_rows"),
+        F.lit(sizes["validation"]).cast("long").alias("validation_rows"),
     )
