@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Hash buckets that a key's running total is split into.
+BUCKETS = 4096
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD_CHAR = r"[^\x20\x09-\x0D]"
 
@@ -76,3 +79,24 @@ def checkpointed(df: DataFrame) -> DataFrame:
         base = base or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
         spark.sparkContext.setCheckpointDir(base)
     return df.checkpoint()
+
+
+def running_total(rows: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
+    """The rows with `name`: what `value` adds up to over all earlier rows of the same `key`.
+
+    Rows follow each other by a hash of the `order` columns, which mixes them well. Totals
+    run inside hash buckets and are shifted by the sums of the buckets before, so no task
+    sorts all rows of a key. With a value of 1 it is a gapless number from 0.
+    """
+    bucket = F.pmod(F.xxhash64(*order), F.lit(BUCKETS))
+    dealt = rows.withColumn("bucket", bucket)
+    sums = dealt.groupBy(key, "bucket").agg(F.sum(value).alias("total"))
+    before = F.expr(f"sum(total) OVER (PARTITION BY {key} ORDER BY bucket) - total")
+    shifts = sums.select(F.col(key).alias("of_key"), F.col("bucket").alias("of_bucket"), before.alias("before"))
+    within = F.expr(
+        f"sum({value}) OVER (PARTITION BY {key}, bucket ORDER BY {', '.join(order)}"
+        f" ROWS UNBOUNDED PRECEDING) - {value}"
+    )
+    match = F.col(key).eqNullSafe(F.col("of_key")) & (F.col("bucket") == F.col("of_bucket"))
+    joined = dealt.withColumn("within", within).join(shifts, match)
+    return joined.select(*rows.columns, (F.col("before") + F.col("within")).cast("long").alias(name))
