@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import mixing, packing, quality, sharding, simhash
+from cardrisk.llm import hidden_markov, mixing, packing, quality, sharding, simhash
 from cardrisk.llm.common import read_table, running_total, text_of
 
 SHARDS = 8
@@ -68,3 +68,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack_documents(docs)
     crc = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of them is held out of training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = hidden_markov.score_documents(docs, held_out)
+    return scored.withColumnRenamed("unigram_score", "base_score")
