@@ -67,20 +67,32 @@ def unpack_row(packed: DataFrame, columns: list[str], **results: Column) -> Data
     return packed.select(*kept, *[c.alias(n) for n, c in results.items()])
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """`df` computed once and stored in the session's shared checkpoint folder.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's shared folder for stored tables.
 
-    The folder comes from `spark.checkpoint.dir`. Only where the session names none does
-    the warehouse folder serve.
+    It comes from `spark.checkpoint.dir`. Only where the session names none does a folder
+    in the warehouse serve.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
         base = spark.conf.get("spark.checkpoint.dir", None)
-        base = base or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
-        spark.sparkContext.setCheckpointDir(base)
+        context.setCheckpointDir(base or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and stored in the shared checkpoint folder."""
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
+
 def running_total(rows: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
     """The rows with `name`: what `value` adds up to over all earlier rows of the same `key`.
 

@@ -9,7 +9,7 @@ from functools import cache
 
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEQUENCE_TOKENS = 2048
@@ -68,7 +68,7 @@ def pack_documents(
     docs: DataFrame,
     text: str = "text",
     doc_id: str = "doc_id",
-    stretch: str | None = None,
+    stretch: Column | None = None,
     ranks_path: str | None = None,
     sequence_tokens: int = SEQUENCE_TOKENS,
 ) -> DataFrame:
@@ -77,12 +77,18 @@ def pack_documents(
     A document is its token ids and one end id. It is cut into full sequences and a rest,
     and the rests fill up sequences in random groups of about a thousand documents, so
     that packing needs one shuffle and no task sees more than its groups. `ids` are
-    unsigned 32-bit little-endian numbers. With `stretch`, a column, only documents of one
-    value share a sequence, and sequences sort by it. A missing text counts as an empty one;
+    unsigned 32-bit little-endian numbers. `stretch`, a number from 0, keeps an order that
+    the documents already have: only documents of one stretch share a sequence, and
+    `sequence_id` rises with it. A missing text counts as an empty one;
     repeated rows are packed as often as they come; other columns are not returned.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    groups = max(1, -(-docs.count() // GROUP_DOCUMENTS))
+    part = F.lit(0) if stretch is None else F.coalesce(stretch, F.lit(0))
+    rows = docs.select(
+        F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), part.cast("long").alias("part")
+    )
+    size = rows.agg(F.count("*").alias("rows"), F.count_distinct("part").alias("parts")).first()
+    groups = max(1, -(-size.rows // max(size.parts, 1) // GROUP_DOCUMENTS))
 
     def pack(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         encode = tokenizer(path).encode_ordinary
@@ -95,7 +101,7 @@ def pack_documents(
                 if len(piece) < sequence_tokens:
                     rests.append(len(pieces))
                 pieces.append([of, start, len(piece), piece.tobytes(), len(ids), 0, 0])
-        first = int(group[0]) << 32
+        first = (int(group[0]) * groups + int(group[1])) << 24
         places = first_fit_decreasing([pieces[i][2] for i in rests], sequence_tokens)
         filled = [0] * (max(places, default=-1) + 1)
         for i, place in zip(rests, places):
@@ -108,6 +114,5 @@ def pack_documents(
         columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         return pd.DataFrame(pieces, columns=columns).astype({"doc_id": "Int64"})
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))
-    return rows.groupBy(group.alias("group")).applyInPandas(pack, PIECES)
+    return rows.groupBy("part", group.alias("group")).applyInPandas(pack, PIECES)

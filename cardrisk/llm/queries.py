@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import hidden_markov, mixing, packing, quality, sharding, simhash
+from cardrisk.llm import hidden_markov, mixing, packing, page_text, quality, sharding, simhash
+from cardrisk.llm import personal_data as pii
 from cardrisk.llm.common import read_table, running_total, text_of
 
 SHARDS = 8
@@ -76,3 +77,23 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = hidden_markov.score_documents(docs, held_out)
     return scored.withColumnRenamed("unigram_score", "base_score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs)
+    counts = {f"n_{kind}": n for kind, n in pii.count_kinds(F.col("formats")).items()}
+    return found.select(
+        "doc_id",
+        *[n.alias(name) for name, n in counts.items()],
+        F.sha2(pii.spans_text(F.col("formats")), 256).alias("base_sha256"),
+        pii.spans_text(F.concat("formats", "found")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = page_text.extract_pages(pages).select("page_id", "url", "text")
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
