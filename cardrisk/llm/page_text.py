@@ -30,7 +30,7 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "figcaption", "tr"}
 BLOCKS = CONTAINERS | PARAGRAPHS | {
     "ul", "ol", "dl", "table", "tbody", "thead", "figure", "hr", "nav", "header", "footer", "aside", "form",
-}
+}
 # Parts of a page that are never its article, by tag, or by a word of their class, id or role.
 SIDE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 SIDE_WORDS = {
@@ -38,7 +38,7 @@ SIDE_WORDS = {
     "complementary", "consent", "contentinfo", "cookie", "cookies", "discussion", "footer", "login", "menu",
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related",
     "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
-}
+}
 VOTES = 3
 
 

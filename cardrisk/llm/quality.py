@@ -19,7 +19,7 @@ STOP_WORDS = [
     "der", "die", "das", "und", "ist", "den", "von", "mit", "ein", "eine", "zu", "für", "nicht", "auf",
     "le", "la", "les", "de", "et", "des", "un", "une", "est", "que", "dans", "pour", "qui", "pas",
     "el", "los", "las", "en", "y", "por", "con", "del", "se", "como", "una", "es",
-]
+]
 
 
 class Rule(NamedTuple):
