@@ -130,7 +130,10 @@ def judge_documents(docs: DataFrame, text: str = "text", rules: list[Rule] | Non
     the least length. No row is dropped and no other column changes.
     """
     packed = pack_row(docs, counts=_counts(text_of(text)))
-    packed = packed.withColumn("failed", failed_rules(F.col("counts"), RULES if rules is None else rules))
+    packed = packed.withColumn(
+        # Bound once, so that a filter on the verdict doesn't count anew for every rule.
+        "failed", let(F.col("counts"), lambda c: failed_rules(c, RULES if rules is None else rules))
+    )
     c = F.col("counts")
     names = ["n_words", "word_chars", "n_symbols", "n_repeat_words", "n_stop_words"]
     return unpack_row(
