@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from cardrisk.functions import norm_text
 from cardrisk.operators.patterns import with_device_key
 
+# The largest sketch of Spark's distinct counts reaches this error.
+LEAST_RELATIVE_ERROR = 0.006
 DEFAULT_QUANTILES = [0.5, 0.75, 0.9, 0.95, 0.99]
 
 
 def _rsd(relative_error: float) -> float:
     """HLL++ relative standard deviation giving `relative_error` for about 95% of counts."""
-    return max(relative_error / 2.5, 0.005)
+    if relative_error < LEAST_RELATIVE_ERROR:
+        raise ValueError(f"relative_error must be at least {LEAST_RELATIVE_ERROR}, not {relative_error}")
+    return relative_error / 2.5
 
 
 def approx_amount_quantiles(

@@ -422,11 +422,11 @@ def rule_score_evaluation(
 
 # The five candidate rules: name, the signal it checks, and how the scoring uses it.
 RULE_DESCRIPTIONS = [
-    ("productcd_c_flag", "ProductCD = C", "risk flag / score boost"),
-    ("card4_discover_flag", "card4 = discover", "risk flag / manual review boost"),
-    ("card6_credit_flag", "card6 = credit", "risk flag / score boost"),
-    ("high_risk_email_flag", "P/R email domain in suspicious set", "soft signal in score"),
-    ("amount_deviation_flag", "TransactionAmt > avg + 3 * std by card1", "manual review trigger"),
+    ("productcd_c_flag", "the payment is for product segment C", "model feature and active signal"),
+    ("card4_discover_flag", "the card runs on the discover network", "model feature and active signal"),
+    ("card6_credit_flag", "the card is a credit card", "model feature and active signal"),
+    ("high_risk_email_flag", "purchaser or recipient mails from a listed domain", "two model features, one per side"),
+    ("amount_deviation_flag", "the amount lies far above what the card usually pays", "model feature from the card's baseline"),
 ]
 
 

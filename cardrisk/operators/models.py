@@ -80,7 +80,7 @@ def forest_estimator(
                 maxDepth=max_depth,
                 minInstancesPerNode=min_leaf,
                 featureSubsetStrategy="sqrt",
-                maxBins=32,
+                maxBins=64,
                 maxMemoryInMB=1024,
                 cacheNodeIds=True,
                 seed=seed,

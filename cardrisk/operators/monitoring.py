@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions import pct_half_up
+from cardrisk.functions import label_or_missing, pct_half_up
+
+SECONDS_A_WEEK = 604800
 
 
 def request_rejection_by_client(validated: DataFrame, raw: DataFrame) -> DataFrame:
@@ -52,3 +54,66 @@ def score_drift_by_day(model_scores: DataFrame, threshold: float = 0.7) -> DataF
             "review_rate_pct"
         ),
     )
+
+
+def model_calibration(scores: DataFrame, tx: DataFrame, bins: int = 10) -> DataFrame:
+    """Per model, mean score and fraud rate in equal-width score bins, empty bins included.
+
+    A well calibrated model has a fraud rate near its mean score in every bin. Scores that
+    are missing, outside [0, 1] or without a transaction are left out.
+    """
+    once = scores.select("TransactionID", "model_name", "fraud_score").distinct()
+    labelled = once.where("fraud_score BETWEEN 0 AND 1").join(tx, "TransactionID")
+    # Compared with the edges themselves: 0.3 * 10 falls short of 3 in binary arithmetic.
+    edges = F.array(*[F.lit(i / bins) for i in range(1, bins)])
+    index = F.size(F.filter(edges, lambda e: F.col("fraud_score") >= e))
+    counted = labelled.groupBy("model_name", index.alias("bin_index")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("isFraud") == 1).alias("fraud_count"),
+        F.avg("fraud_score").alias("mean_score"),
+    )
+    every = counted.select("model_name").distinct()
+    every = every.select("model_name", F.explode(F.array(*[F.lit(i) for i in range(bins)])).alias("bin_index"))
+    filled = every.join(counted, ["model_name", "bin_index"], "left").fillna(0, ["row_count", "fraud_count"])
+    return filled.select(
+        "model_name",
+        "bin_index",
+        (F.col("bin_index") / bins).alias("bin_low"),
+        ((F.col("bin_index") + 1) / bins).alias("bin_high"),
+        "row_count",
+        "fraud_count",
+        "mean_score",
+        F.when(F.col("row_count") > 0, F.col("fraud_count") / F.col("row_count")).alias("fraud_rate"),
+    )
+
+
+def segment_rates_by_week(tx: DataFrame, min_tx: int = 100) -> DataFrame:
+    """Weekly fraud rate of every product and e-mail domain beside its rate over all weeks.
+
+    Domains with fewer than `min_tx` transactions altogether are left out.
+    """
+    values = {
+        "ProductCD": F.upper(F.trim("ProductCD")),
+        "P_emaildomain": label_or_missing("P_emaildomain"),
+        "R_emaildomain": label_or_missing("R_emaildomain"),
+    }
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), v.alias("value")) for d, v in values.items()])
+    week = F.expr(f"floor(TransactionDT / {SECONDS_A_WEEK})").alias("week")
+    rows = tx.select(F.explode(pairs).alias("p"), week, "isFraud").select("p.*", "week", "isFraud")
+    weekly = rows.groupBy("dimension", "value", "week").agg(
+        F.count("*").alias("tx_count"), F.count_if(F.col("isFraud") == 1).alias("fraud_tx_count")
+    )
+    # One row per week and value is left, so a window over a value's weeks stays small.
+    weeks = Window.partitionBy("dimension", "value")
+    totals = weekly.withColumns(
+        {"all_tx": F.sum("tx_count").over(weeks), "all_fraud": F.sum("fraud_tx_count").over(weeks)}
+    )
+    return totals.where((F.col("dimension") == "ProductCD") | (F.col("all_tx") >= min_tx)).select(
+        "dimension",
+        "value",
+        "week",
+        "tx_count",
+        "fraud_tx_count",
+        pct_half_up("fraud_tx_count", "tx_count").alias("fraud_rate_pct"),
+        pct_half_up("all_fraud", "all_tx").alias("all_weeks_rate_pct"),
+    )

@@ -298,6 +298,8 @@ def time_decile_summary(tx: DataFrame, q: int = 10) -> DataFrame:
     lows = F.array(*[F.lit(float(e)) for e in edges[:-1]])
     highs = F.array(*[F.lit(float(e)) for e in edges[1:]])
     seg = segment_rates(tx, idx.cast("int").alias("bin_index"))
+    bins = tx.sparkSession.range(len(edges) - 1).select(F.col("id").cast("int").alias("bin_index"))
+    seg = bins.join(seg, "bin_index", "left").fillna(0, ["tx_count"])
     return seg.select(
         "bin_index",
         F.element_at(lows, F.col("bin_index") + 1).alias("bin_low"),

@@ -26,7 +26,7 @@ def read_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFram
     """Read CSV (header, all text) or Parquet as stored."""
     fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     return spark.read.parquet(path)
 
 
@@ -37,16 +37,23 @@ def require_columns(df: DataFrame, required: list[str]) -> None:
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns by name and cast them; absent optional ones become null."""
-    cols = []
+    """Select the schema's columns by name and cast them; absent optional ones become null.
+
+    `unreadable` lists the columns whose text is there but is no value of their type.
+    """
+    cols, unreadable = [], []
     for f in schema.fields:
         if f.name in df.columns:
             c = F.col(f"`{f.name}`")
-            c = c if df.schema[f.name].dataType == f.dataType else c.try_cast(f.dataType)
+            if df.schema[f.name].dataType != f.dataType:
+                given = F.trim(c.cast("string"))
+                c = c.try_cast(f.dataType)
+                unreadable.append(F.when((given != "") & c.isNull(), F.lit(f.name)))
         else:
             c = F.lit(None).cast(f.dataType)
         cols.append(c.alias(f.name))
-    return df.select(*cols)
+    names = F.array_compact(F.array(*unreadable)) if unreadable else F.array()
+    return df.select(*cols, names.cast("array<string>").alias("unreadable"))
 
 
 TRANSACTION_NOT_NULL = ["TransactionID", "isFraud", "TransactionDT", "TransactionAmt", "ProductCD", "card1"]
@@ -65,7 +72,13 @@ def transaction_reasons() -> F.Column:
 
 
 def split_valid(df: DataFrame, reasons: F.Column) -> tuple[DataFrame, DataFrame]:
-    tagged = df.withColumn("reasons", reasons)
+    """Rows without a fault, and the others with their reasons.
+
+    An unreadable value in a required column is named by that column's own reason.
+    """
+    optional = F.filter("unreadable", lambda c: ~F.array_contains(reasons, F.concat(F.lit("null_"), c)))
+    all_reasons = F.concat(reasons, F.transform(optional, lambda c: F.concat(F.lit("unreadable_"), c)))
+    tagged = df.withColumn("reasons", all_reasons).drop("unreadable")
     valid = tagged.filter(F.size("reasons") == 0).drop("reasons")
     quarantine = tagged.filter(F.size("reasons") > 0)
     return valid, quarantine

@@ -20,6 +20,7 @@ from cardrisk.functions import norm_text
 from cardrisk.sources.schemas import REQUEST_FIELDS
 
 REQUEST_FIELD_NAMES = [f.name for f in REQUEST_FIELDS.fields]
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TEXT_FIELDS = ["card4", "card6", "p_emaildomain", "r_emaildomain"]
 
 
@@ -33,11 +34,24 @@ def _is_number(kind: Column) -> Column:
 
 
 def _numeric(v: Column, key: str, kind: Column) -> Column:
-    """A number, or numeric text, as double; null otherwise (NaN counts as not a number)."""
-    parsed = F.when(_is_number(kind), F.try_variant_get(v, f"$.{key}", "double")).when(
-        kind == "STRING", F.trim(F.try_variant_get(v, f"$.{key}", "string")).try_cast("double")
-    )
-    return F.when(~F.isnan(parsed), parsed)
+    """A finite number, or numeric text, as double; null otherwise."""
+    text = F.trim(F.try_variant_get(v, f"$.{key}", "string"))
+    parsed = _number(v, key, kind)
+    parsed = F.coalesce(parsed, F.when((kind == "STRING") & text.rlike(NUMERIC_TEXT), text.try_cast("double")))
+    return F.when(F.abs(parsed) < float("inf"), parsed)
+
+
+def _number(v: Column, key: str, kind: Column) -> Column:
+    """A JSON number as double; null for anything else, numeric text included."""
+    return F.when(_is_number(kind), F.try_variant_get(v, f"$.{key}", "double"))
+
+
+def _integer(v: Column, key: str, kind: Column) -> Column:
+    """A JSON integer as bigint, digit by digit; a whole number such as 7.0 counts as one."""
+    number = _number(v, key, kind)
+    whole = (number == F.floor(number)) & (F.abs(number) < float(1 << 53))
+    exact = F.when(kind.rlike("INT$"), F.try_variant_get(v, f"$.{key}", "bigint"))
+    return F.coalesce(exact, F.when(whole, number.try_cast("bigint")))
 
 
 def _text(v: Column, key: str, kind: Column) -> Column:
@@ -51,7 +65,13 @@ def validate_requests(raw: DataFrame) -> DataFrame:
     type and value once; derive reasons and normalized values from those columns.
     """
     v = F.col("__v")
-    parsed = raw.select("request_id", "received_at", F.try_parse_json(F.col("body")).alias("__v"))
+    # Inside brackets, text after the object makes the whole body unreadable or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    parsed = raw.select("request_id", "received_at", listed.alias("__list"))
+    only = F.try_variant_get("__list", "$[1]", "variant").isNull()
+    parsed = parsed.select(
+        "request_id", "received_at", F.when(only, F.try_variant_get("__list", "$[0]", "variant")).alias("__v")
+    )
     kinds = parsed.select(
         "request_id",
         "received_at",
@@ -72,19 +92,18 @@ def validate_requests(raw: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.transaction_id", "bigint").alias("transaction_id"),
         _numeric(v, "transaction_amount", k("transaction_amount")).alias("transaction_amount"),
         _text(v, "product_cd", k("product_cd")).alias("__product"),
-        _numeric(v, "card1", k("card1")).alias("__card1"),
-        _numeric(v, "threshold", k("threshold")).alias("threshold"),
+        _integer(v, "card1", k("card1")).alias("card1"),
+        _number(v, "threshold", k("threshold")).alias("threshold"),
         *[_text(v, name, k(name)).alias(f"__t_{name}") for name in TEXT_FIELDS],
     )
-    amount, threshold, card1 = F.col("transaction_amount"), F.col("threshold"), F.col("__card1")
+    amount, threshold = F.col("transaction_amount"), F.col("threshold")
     amount_missing = F.col("__amount_kind").isNull() | (F.col("__amount_kind") == "VOID")
     t_present = F.col("__threshold_kind").isNotNull() & (F.col("__threshold_kind") != "VOID")
-    card1_int = F.when(card1 == F.floor(card1), card1.try_cast("bigint"))
     checks = [
         ("missing_transaction_amount", amount_missing),
         ("invalid_transaction_amount", ~amount_missing & (amount.isNull() | (amount < 0))),
         ("missing_product_cd", norm_text("__product").isNull()),
-        ("missing_card1", card1_int.isNull()),
+        ("missing_card1", F.col("card1").isNull()),
         ("invalid_threshold", t_present & (threshold.isNull() | (threshold < 0) | (threshold > 1))),
     ]
     reasons = F.when(~F.col("__object"), F.array(F.lit("malformed_json"))).otherwise(
@@ -97,7 +116,7 @@ def validate_requests(raw: DataFrame) -> DataFrame:
         "transaction_id",
         "transaction_amount",
         norm_text("__product", upper=True).alias("product_cd"),
-        card1_int.alias("card1"),
+        "card1",
         *[norm_text(f"__t_{name}").alias(name) for name in TEXT_FIELDS],
         "threshold",
     )
