@@ -122,24 +122,32 @@ def _auc_from_sums(df: DataFrame) -> DataFrame:
 
 
 def binned_roc_auc(scored: DataFrame, group_cols: list[str], bins: int = 1000) -> DataFrame:
-    """ROC AUC from a fixed number of equal-width score bins on [0, 1].
+    """ROC AUC from a fixed number of score bins per class.
 
-    Pairs in the same bin count one half, so the error is at most half the share of
-    fraud/non-fraud pairs that share a bin. Cost: one aggregate to `bins` rows per group.
+    Each class is cut into `bins` equally full bins, wherever its scores lie, and each bin
+    stands for the score in its middle. The error is within about one bin's share of a
+    class. Cost: one aggregate of bounded sketches per group.
     """
-    label = F.col("label")
-    b = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
-    per_bin = scored.groupBy(*group_cols, b.alias("__b")).agg(
-        F.count_if(label == 1).alias("pos"), F.count_if(label != 1).alias("neg")
-    )
-    before = Window.partitionBy(*group_cols).orderBy("__b").rowsBetween(
-        Window.unboundedPreceding, -1
+    middles = [(i + 0.5) / bins for i in range(bins)]
+
+    def of_class(fraud: bool) -> Column:
+        own = F.col("label") == 1 if fraud else F.col("label") != 1
+        return F.percentile_approx(F.when(own, F.col("score")), middles, 10 * bins)
+
+    sketches = scored.groupBy(*group_cols).agg(
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.count_if(F.col("label") != 1).alias("negatives"),
+        of_class(True).alias("__pos"),
+        of_class(False).alias("__neg"),
     )
-    per_bin = per_bin.withColumn("__below", F.coalesce(F.sum("neg").over(before), F.lit(0)))
-    wins = F.col("pos").cast("double") * (F.col("__below") + F.col("neg") * 0.5)
-    return _auc_from_sums(per_bin.groupBy(*group_cols).agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(wins).alias("__u")
-    ))
+
+    def below(score: Column) -> Column:
+        less = F.size(F.filter("__neg", lambda n: n < score))
+        return less + F.size(F.filter("__neg", lambda n: n == score)) * 0.5
+
+    wins = F.aggregate("__pos", F.lit(0.0), lambda total, score: total + below(score))
+    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0), wins / float(bins * bins))
+    return sketches.select(*group_cols, "positives", "negatives", auc.alias("roc_auc"))
 
 
 def confusion_matrix(scored: DataFrame, threshold: float = 0.5) -> DataFrame:

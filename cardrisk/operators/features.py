@@ -102,16 +102,13 @@ def with_amount_flag(
     stats: DataFrame,
     k: float = 3.0,
     name: str = "amount_flag",
-    in_sample: bool = True,
 ) -> DataFrame:
-    """Flag rows above their card's mean + k deviations in `stats` (0 for unknown cards).
+    """Flag rows above their card's mean + k deviations in `stats`, taken over the same rows.
 
-    When the statistics were computed over the same rows (`in_sample`), cards unable
-    to exceed that bound (too few rows, zero deviation) are dropped before the join.
-    Rows scored against statistics of other rows keep every card.
+    Cards unable to exceed that bound (too few rows, zero deviation) are dropped before
+    the join.
     """
-    if in_sample:
-        stats = stats.filter(can_exceed("tx_count", k) & (F.col("std_amount") > 0))
+    stats = stats.filter(can_exceed("tx_count", k) & (F.col("std_amount") > 0))
     cand = stats.select(
         "card1", (F.col("avg_amount") + F.lit(k) * F.col("std_amount")).alias("__limit")
     )
@@ -214,6 +211,7 @@ def class_weights(split_tx: DataFrame) -> DataFrame:
 
 def feature_frame(
     split_tx: DataFrame,
+    stats: DataFrame,
     p_domains: list[str] = DEFAULT_P_DOMAINS,
     r_domains: list[str] = DEFAULT_R_DOMAINS,
     fast_seconds: int = 60,
@@ -221,17 +219,15 @@ def feature_frame(
 ) -> DataFrame:
     """One row per transaction: split, label and the ten features (flags as 0/1 doubles).
 
-    Card statistics and counts come from train rows only; the fast-repeat flag looks
-    at the previous row of the same card within the same split.
+    `stats` are the `card_amount_stats` of the train rows; the fast-repeat flag looks at
+    the previous row of the same card within the same split.
     """
-    stats = card_amount_stats(train_rows(split_tx))
-    counts = stats.select("card1", F.col("tx_count").alias("__train_count"))
     flags = transaction_flags(p_domains, r_domains)
-    base = with_amount_flag(split_tx, stats, k, "__amount_flag", in_sample=False).join(
-        counts, "card1", "left"
-    )
+    limit = F.col("avg_amount") + F.lit(k) * F.col("std_amount")
+    limits = stats.select("card1", F.col("tx_count").alias("__train_count"), limit.alias("__limit"))
+    base = split_tx.join(limits, "card1", "left")
     seq = with_previous(
-        base.select("TransactionID", "split", "card1", "TransactionDT"),
+        split_tx.select("TransactionID", "split", "card1", "TransactionDT"),
         ["split", "card1"],
         ["TransactionDT"],
     ).select(
@@ -245,7 +241,7 @@ def feature_frame(
         "high_risk_p_email_flag", "card4_discover_flag", "missing_r_email_flag",
     ]}
     feats["feat_amount_log1p"] = F.log1p(F.col("TransactionAmt"))
-    feats["feat_amount_gt_card1_avg_plus_3std"] = F.col("__amount_flag")
+    feats["feat_amount_gt_card1_avg_plus_3std"] = flag(F.col("TransactionAmt") > F.col("__limit"))
     feats[COUNT_FEATURE] = F.log1p(F.coalesce(F.col("__train_count"), F.lit(0)).cast("double"))
     out = base.join(seq, "TransactionID")
     return out.select(
@@ -259,10 +255,9 @@ def feature_frame(
 
 # ---- rule studies -------------------------------------------------------------------
 
-def candidate_features(tx: DataFrame, k: float = 3.0) -> DataFrame:
+def candidate_features(tx: DataFrame, stats: DataFrame, k: float = 3.0) -> DataFrame:
     """Six rule flags, log amount and the all-rows amount flag per transaction."""
     flags = transaction_flags()
-    stats = card_amount_stats(tx)
     return with_amount_flag(tx, stats, k, "feat_amount_gt_card1_avg_plus_3std").select(
         "TransactionID",
         "isFraud",
@@ -272,8 +267,8 @@ def candidate_features(tx: DataFrame, k: float = 3.0) -> DataFrame:
     )
 
 
-def feature_class_means(tx: DataFrame, k: float = 3.0) -> DataFrame:
-    feats = candidate_features(tx, k)
+def feature_class_means(tx: DataFrame, stats: DataFrame, k: float = 3.0) -> DataFrame:
+    feats = candidate_features(tx, stats, k)
     names = [c for c in feats.columns if c.startswith("feat_")]
     aggs = []
     for i, f in enumerate(names):
@@ -311,10 +306,11 @@ RULE_NAMES = [
 ]
 
 
-def rule_hits(tx: DataFrame, domains: list[str] = DEFAULT_RULE_DOMAINS, k: float = 3.0) -> DataFrame:
+def rule_hits(
+    tx: DataFrame, stats: DataFrame, domains: list[str] = DEFAULT_RULE_DOMAINS, k: float = 3.0
+) -> DataFrame:
     """Hits, fraud among hits and share of all fraud caught, per candidate rule."""
     d = _domains(domains)
-    stats = card_amount_stats(tx)
     rules = {
         "productcd_c_flag": flag(norm_text("ProductCD", upper=True) == "C"),
         "card4_discover_flag": flag(norm_text("card4") == "discover"),
@@ -355,7 +351,7 @@ def rule_hits(tx: DataFrame, domains: list[str] = DEFAULT_RULE_DOMAINS, k: float
 
 
 def rule_score_evaluation(
-    tx: DataFrame, thresholds: list[float] = (0.3, 0.5, 0.7), k: float = 3.0
+    tx: DataFrame, stats: DataFrame, thresholds: list[float] = (0.3, 0.5, 0.7), k: float = 3.0
 ) -> DataFrame:
     """Share of seven binary signals as a score, evaluated like a model score.
 
@@ -363,7 +359,7 @@ def rule_score_evaluation(
     pass over the transactions); threshold counts and the tie-aware ROC AUC are
     derived from that table of at most eight rows.
     """
-    feats = candidate_features(tx, k)
+    feats = candidate_features(tx, stats, k)
     signals = [c for c in feats.columns if c.startswith("feat_") and c != "feat_amount_log1p"]
     label = F.col("isFraud")
     by_score = feats.groupBy(sum(F.col(c) for c in signals).alias("units")).agg(
@@ -433,6 +429,7 @@ RULE_DESCRIPTIONS = [
 def rule_catalog(
     spark: SparkSession,
     tx: DataFrame,
+    stats: DataFrame,
     domains: list[str] = DEFAULT_RULE_DOMAINS,
     k: float = 3.0,
 ) -> DataFrame:
@@ -441,7 +438,7 @@ def rule_catalog(
     Evidence is the fraud rate among the rows each rule flags, measured on `tx`.
     """
     descriptions = spark.createDataFrame(RULE_DESCRIPTIONS, "rule_name string, signal string, usage string")
-    hits = rule_hits(tx, domains, k)
+    hits = rule_hits(tx, stats, domains, k)
     evidence = F.coalesce(
         F.concat(F.lit("fraud_rate_pct = "), F.format_number("hit_fraud_rate_pct", 2), F.lit("%")),
         F.lit("no flagged transactions"),

@@ -37,6 +37,7 @@ from cardrisk.sources.sinks import exists, list_children
 
 LOGREG = "logistic_regression"
 FOREST = "random_forest"
+ROWS_PER_PARTITION = 1_000_000
 
 
 def weighted_train(frame: DataFrame) -> DataFrame:
@@ -90,14 +91,20 @@ def forest_estimator(
 
 
 def fit(kind: str, frame: DataFrame, features: list[str], **params) -> PipelineModel:
-    """Fit a classifier on the train rows of a feature frame (cached while fitting)."""
-    train = weighted_train(frame).select(
+    """Fit a classifier on the train rows of a feature frame (cached while fitting).
+
+    The forest samples rows by partition and place. Both are made to depend on the rows
+    alone, so that the same rows give the same model however they are stored.
+    """
+    rows = weighted_train(frame)
+    n_train = rows.count()
+    placed = rows.repartition(max(8, n_train // ROWS_PER_PARTITION), "TransactionID")
+    train = placed.sortWithinPartitions("TransactionID").select(
         *features, F.col("isFraud").cast("double").alias("label"), "weight"
     )
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if kind == LOGREG:
-            n_train = train.count()
             est = logreg_estimator(features, n_train, **params)
         else:
             est = forest_estimator(features, **params)

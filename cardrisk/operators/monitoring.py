@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions import label_or_missing, pct_half_up
+from cardrisk.operators.percentiles import exact_percentiles
 
 SECONDS_A_WEEK = 604800
 
@@ -46,14 +47,17 @@ def score_drift_by_day(model_scores: DataFrame, threshold: float = 0.7) -> DataF
     ms = model_scores.filter(F.col("fraud_score").isNotNull()).dropDuplicates(
         ["TransactionID", "model_name"]
     )
-    return ms.groupBy("model_name", F.to_date("scored_at").alias("score_date")).agg(
+    ms = ms.withColumn("score_date", F.to_date("scored_at"))
+    day = ["model_name", "score_date"]
+    medians = exact_percentiles(ms, "fraud_score", {"median_score": 0.5}, day)
+    daily = ms.groupBy(*day).agg(
         F.count(F.lit(1)).alias("scored_rows"),
         F.avg("fraud_score").alias("mean_score"),
-        F.percentile("fraud_score", 0.5).alias("median_score"),
         pct_half_up(F.count_if(F.col("fraud_score") >= threshold), F.count(F.lit(1))).alias(
             "review_rate_pct"
         ),
     )
+    return daily.join(medians, day).select(*day, "scored_rows", "mean_score", "median_score", "review_rate_pct")
 
 
 def model_calibration(scores: DataFrame, tx: DataFrame, bins: int = 10) -> DataFrame:

@@ -2,9 +2,9 @@
 
 card1 stands for the customer. Per-card aggregates use partial aggregation, so a
 card holding a large share of all rows is pre-aggregated before its shuffle.
-Joins of row-level data to per-card tables rely on AQE: it broadcasts the per-card
-side when its measured size allows and otherwise splits skewed partitions of the
-row side. Sequence patterns use the blocked previous-row helper.
+Joins of row-level data to per-card statistics take them as a stored table: adaptive
+execution broadcasts it when its measured size allows and otherwise splits a hot card's
+rows, which it can't do when the statistics are aggregated within the join. Sequence patterns use the blocked previous-row helper.
 Inputs are once per TransactionID.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions import device_key, hour_bucket, round_half_up
 from cardrisk.operators.segments import fraud_indicator
-from cardrisk.operators.sequence import with_previous
+from cardrisk.operators.sequence import with_previous, with_run_start
 
 
 def customer_metrics(tx: DataFrame) -> DataFrame:
@@ -67,19 +67,19 @@ def hourly_velocity(tx: DataFrame, min_tx: int = 5) -> DataFrame:
     )
 
 
-def card_amount_stats(tx: DataFrame, key: str = "card1") -> DataFrame:
-    """count, mean, sample deviation (0 for one row) and max of the amount per card."""
-    return tx.groupBy(key).agg(
+def card_amount_stats(tx: DataFrame) -> DataFrame:
+    """count, fraud count, and mean, sample deviation (0 for one row) and max of the amount per card."""
+    return tx.groupBy("card1").agg(
         F.count(F.lit(1)).alias("tx_count"),
         F.avg("TransactionAmt").alias("avg_amount"),
         F.coalesce(F.stddev_samp("TransactionAmt"), F.lit(0.0)).alias("std_amount"),
         F.max("TransactionAmt").alias("max_amount"),
+        F.sum(fraud_indicator()).cast("long").alias("fraud_tx_count"),
     )
 
 
-def customer_baseline(tx: DataFrame, k: float = 3.0) -> DataFrame:
-    s = card_amount_stats(tx)
-    return s.select(
+def customer_baseline(stats: DataFrame, k: float = 3.0) -> DataFrame:
+    return stats.select(
         F.col("card1").alias("customer_proxy"),
         "tx_count",
         "avg_amount",
@@ -99,9 +99,12 @@ def can_exceed(n_col: str, k: float) -> F.Column:
     return (n - 1) / F.sqrt(n) > F.lit(k - 1e-9)
 
 
-def amount_outliers(tx: DataFrame, k: float = 3.0) -> DataFrame:
-    """Rows whose amount is strictly above the card's mean + k sample deviations."""
-    stats = card_amount_stats(tx).filter(can_exceed("tx_count", k) & (F.col("std_amount") > 0))
+def amount_outliers(tx: DataFrame, stats: DataFrame, k: float = 3.0) -> DataFrame:
+    """Rows whose amount is strictly above the card's mean + k sample deviations.
+
+    `stats` are the `card_amount_stats` of the same rows.
+    """
+    stats = stats.filter(can_exceed("tx_count", k) & (F.col("std_amount") > 0))
     rows = tx.select("TransactionID", "card1", "TransactionAmt")
     return (
         rows.join(stats.select("card1", "avg_amount", "std_amount"), "card1")
@@ -116,8 +119,8 @@ def amount_outliers(tx: DataFrame, k: float = 3.0) -> DataFrame:
     )
 
 
-def top_outliers(tx: DataFrame, n: int = 20, k: float = 3.0) -> DataFrame:
-    out = amount_outliers(tx, k)
+def top_outliers(tx: DataFrame, stats: DataFrame, n: int = 20, k: float = 3.0) -> DataFrame:
+    out = amount_outliers(tx, stats, k)
     order = [F.col("TransactionAmt").desc(), F.col("TransactionID").asc()]
     top = out.orderBy(*order).limit(n)
     return top.select(
@@ -203,9 +206,37 @@ def prev_txn_gap(tx: DataFrame, fast_seconds: int = 60, dedup: bool = False) ->
     ).withColumns(gap_columns(F.col("gap_seconds"), fast_seconds))
 
 
+def card_session_bursts(tx: DataFrame, max_gap: int = 3600, fast_seconds: int = 60) -> DataFrame:
+    """One row per card session: payments that each follow less than `max_gap` seconds after the last."""
+    rows = tx.select("TransactionID", "card1", "TransactionDT", "TransactionAmt")
+    runs = with_run_start(rows, ["card1"], max_gap)
+    gap = F.col("TransactionDT") - F.col("prev_TransactionDT")
+    inside = F.col("TransactionID") != F.col("run.id")
+    return (
+        runs.groupBy(F.col("card1").alias("customer_proxy"), "run")
+        .agg(
+            F.min("TransactionDT").alias("session_start"),
+            F.max("TransactionDT").alias("session_end"),
+            F.count("*").alias("tx_count"),
+            F.sum("TransactionAmt").alias("total_amount"),
+            F.count_if(inside & (gap < fast_seconds)).alias("fast_repeat_count"),
+        )
+        .select(
+            "customer_proxy",
+            "session_start",
+            "session_end",
+            (F.col("session_end") - F.col("session_start")).alias("duration_seconds"),
+            "tx_count",
+            "total_amount",
+            "fast_repeat_count",
+        )
+    )
+
+
 def suspicious_customer_summary(
     tx: DataFrame,
     identity: DataFrame,
+    stats: DataFrame,
     burst_min_tx: int = 5,
     k: float = 3.0,
     min_devices: int = 3,
@@ -232,7 +263,7 @@ def suspicious_customer_summary(
         .agg(F.count(F.lit(1)).alias("burst_hours"))
     )
     outliers = (
-        amount_outliers(tx, k)
+        amount_outliers(tx, stats, k)
         .groupBy(F.col("customer_proxy").alias("card1"))
         .agg(F.count(F.lit(1)).alias("outlier_count"))
     )

@@ -1,19 +1,21 @@
 """Dataset profiling: shape, column profile, descriptive statistics, distributions.
 
 Whole-table statistics are single global aggregates (partial per partition, one
-tiny final merge). Exact percentiles use Spark's `percentile`, whose buffer grows
-with the number of distinct values, not rows; `approx.approx_amount_quantiles` is
-the bounded-memory alternative for very large tables. Two-pass reports (histogram,
+tiny final merge). Exact percentiles are ranked in bands of values, so that no task
+holds all of them. Two-pass reports (histogram,
 box plot, time bins) fetch a handful of scalars from the first pass and use them
 as literals in the second.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions import norm_text, pct_half_up, round_half_up
+from cardrisk.operators.percentiles import exact_percentiles
 from cardrisk.operators.segments import fraud_indicator, segment_rates
 
 def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
@@ -70,7 +72,10 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 def missing_ranking(raw: DataFrame, n: int = 20) -> DataFrame:
     """Columns ranked by null share, highest first, ties by name."""
-    prof = column_profile(raw)
+    nulls = [F.struct(F.lit(c).alias("name"), F.count_if(F.col(f"`{c}`").isNull()).alias("n")) for c in raw.columns]
+    prof = raw.agg(F.count("*").alias("rows"), F.array(*nulls).alias("nulls")).select(
+        "rows", F.explode("nulls").alias("c")
+    ).select(F.col("c.name").alias("column_name"), (F.col("c.n") * 100.0 / F.col("rows")).alias("missing_pct"))
     order = [F.col("missing_pct").desc(), F.col("column_name").asc()]
     top = prof.orderBy(*order).limit(n)
     return top.select(
@@ -78,6 +83,46 @@ def missing_ranking(raw: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
+# What identifies a row of each stored table.
+TABLE_KEYS = {
+    "transactions": ["TransactionID"],
+    "identity": ["TransactionID"],
+    "score_requests": ["request_id"],
+    "model_scores": ["TransactionID", "model_name"],
+}
+
+
+def source_table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, distinct keys, copies and ids without a transaction, per table.
+
+    `tables` are named as in `TABLE_KEYS`. Tables without transaction ids have a null
+    `unmatched_count`; an empty table gives zeros.
+    """
+    ids = tables["transactions"].select("TransactionID", F.lit(True).alias("known")).distinct()
+    parts = []
+    for name, df in tables.items():
+        key = TABLE_KEYS[name]
+        keys = df.groupBy(*key).agg(F.count("*").alias("n"))
+        unmatched = F.lit(None if name == "score_requests" else 0)
+        if name in ("identity", "model_scores"):
+            keys = keys.join(ids, "TransactionID", "left")
+            unmatched = F.count_distinct(F.when(F.col("known").isNull(), F.col("TransactionID")))
+        parts.append(
+            keys.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                F.count("*").alias("key_count"),
+                unmatched.cast("long").alias("unmatched_count"),
+            ).select(
+                F.lit(name).alias("table_name"),
+                "row_count",
+                "key_count",
+                (F.col("row_count") - F.col("key_count")).alias("copy_count"),
+                "unmatched_count",
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def identity_coverage(tx: DataFrame, identity: DataFrame) -> DataFrame:
     """Share of distinct transactions that have an identity row (inputs once per id)."""
     ids = identity.select("TransactionID", F.lit(1).alias("has_identity"))
@@ -154,29 +199,37 @@ def amount_metrics(tx: DataFrame) -> DataFrame:
     )
 
 
-def _describe(col: str, quantiles: dict[str, float]) -> list[Column]:
+def _moments(col: str) -> list[Column]:
     c = F.col(col).cast("double")
-    pct = F.percentile(c, list(quantiles.values()))
     return [
         F.count(c).alias("count"),
         F.avg(c).alias("mean"),
         F.stddev_samp(c).alias("std"),
         F.min(c).alias("min"),
-        *[pct[i].alias(name) for i, name in enumerate(quantiles)],
         F.max(c).alias("max"),
     ]
 
 
+def _describe(tx: DataFrame, col: str, quantiles: dict[str, float]) -> DataFrame:
+    found = exact_percentiles(tx, col, quantiles).first()
+    values = [F.lit(found[name]).cast("double").alias(name) for name in quantiles]
+    return tx.agg(*_moments(col)).select("count", "mean", "std", "min", *values, "max")
+
+
 def amount_describe(tx: DataFrame) -> DataFrame:
     qs = {"p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99}
-    return tx.agg(*_describe("TransactionAmt", qs))
+    return _describe(tx, "TransactionAmt", qs)
 
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def amount_describe_by_class(tx: DataFrame) -> DataFrame:
-    stats = tx.groupBy("isFraud").agg(*_describe("TransactionAmt", QUARTILES))
+    quartiles = exact_percentiles(tx, "TransactionAmt", QUARTILES, ["isFraud"])
+    quartiles = quartiles.withColumnRenamed("isFraud", "of_class")
+    stats = tx.groupBy("isFraud").agg(*_moments("TransactionAmt")).join(
+        quartiles, F.col("isFraud").eqNullSafe(F.col("of_class")), "left"
+    )
     rounded = ["mean", "std", "min", *QUARTILES, "max"]
     return stats.select(
         "isFraud", "count", *[round_half_up(c).alias(c) for c in rounded]
@@ -184,7 +237,7 @@ def amount_describe_by_class(tx: DataFrame) -> DataFrame:
 
 
 def dt_describe(tx: DataFrame) -> DataFrame:
-    return tx.agg(*_describe("TransactionDT", QUARTILES))
+    return _describe(tx, "TransactionDT", QUARTILES)
 
 
 def amount_histogram(spark: SparkSession, tx: DataFrame, bins: int = 50) -> DataFrame:
@@ -218,10 +271,7 @@ def amount_histogram(spark: SparkSession, tx: DataFrame, bins: int = 50) -> Data
 def amount_boxplot_stats(tx: DataFrame) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and the count of points beyond them."""
     amt = F.col("TransactionAmt")
-    q = tx.agg(F.percentile(amt, [0.25, 0.5, 0.75]).alias("q")).first()["q"]
-    if q is None:
-        q = [None, None, None]
-    q1, med, q3 = q
+    q1, med, q3 = exact_percentiles(tx, "TransactionAmt", QUARTILES).first()
     if q1 is None:
         return tx.agg(
             *[F.lit(None).cast("double").alias(c) for c in
@@ -282,8 +332,8 @@ def time_decile_summary(tx: DataFrame, q: int = 10) -> DataFrame:
     (e_i, e_{i+1}] and the first bin also e_0, so ties at an edge go to the lower bin.
     """
     dt = F.col("TransactionDT").cast("double")
-    edges = tx.agg(F.percentile(dt, [k / q for k in range(q + 1)]).alias("e")).first()["e"]
-    edges = sorted(set(edges or []))
+    found = exact_percentiles(tx, "TransactionDT", {f"e{k}": k / q for k in range(q + 1)}).first()
+    edges = sorted({e for e in found if e is not None})
     if not edges:
         return tx.limit(0).select(
             F.lit(0).alias("bin_index"), F.lit(0.0).alias("bin_low"), F.lit(0.0).alias("bin_high"),

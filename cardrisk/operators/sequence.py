@@ -66,3 +66,36 @@ def with_previous(
         | {"has_prev": F.when(first, F.col("__prev_last").isNotNull()).otherwise(F.lit(True))}
     )
     return out.drop(blk, "__first", "__prev_last", *[f"__lag_{c}" for c in carry])
+
+
+def with_run_start(
+    df: DataFrame,
+    keys: list[str],
+    gap: int,
+    time_col: str = "TransactionDT",
+    id_col: str = "TransactionID",
+    block: int = DEFAULT_BLOCK_SECONDS,
+) -> DataFrame:
+    """Add `run`, the (time, id) of the first row of each row's run, and what `with_previous` adds.
+
+    A key's rows follow each other in one run while each comes less than `gap` after the
+    one before. Every row finds its run's start in its own time block or, by a lookup over
+    block summaries, in an earlier one, so no task orders all rows of a key.
+    """
+    prev = with_previous(df, keys, [time_col], time_col, id_col, block)
+    first = ~F.col("has_prev") | (F.col(time_col) - F.col(f"prev_{time_col}") >= gap)
+    starts = prev.withColumns(
+        {
+            "__blk": F.floor(F.col(time_col) / F.lit(block)).cast("long"),
+            "__start": F.when(first, F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("id"))),
+        }
+    )
+    in_block = Window.partitionBy(*keys, "__blk").orderBy(time_col, id_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    earlier = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = starts.groupBy(*keys, "__blk").agg(F.max("__start").alias("__last")).select(
+        *keys, "__blk", F.max("__last").over(earlier).alias("__carried")
+    )
+    found = starts.withColumn("__run", F.max("__start").over(in_block)).join(carried, [*keys, "__blk"], "left")
+    return found.withColumn("run", F.coalesce("__run", "__carried")).drop("__run", "__carried", "__blk", "__start")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.operators import features
+from cardrisk.operators.patterns import card_amount_stats
+from cardrisk.plans.patterns import card_statistics
 from cardrisk.session import work_path
 from cardrisk.sources.sinks import input_signature, write_table_once
 from cardrisk.sources.tables import table_path, transactions
@@ -28,6 +30,13 @@ def split_transactions(
     return write_table_once(spark, split, work_path(spark, "split", signature, validation_share, seed))
 
 
+def train_card_statistics(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Amount statistics of every card over the train rows only, written once per input."""
+    stats = card_amount_stats(features.train_rows(split_transactions(spark, data_dir, 0.2, seed)))
+    signature = input_signature(spark, [table_path(data_dir, "transactions")])
+    return write_table_once(spark, stats, work_path(spark, "train_card_statistics", signature, seed))
+
+
 def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six binary risk flags per transaction."""
     return features.rule_flags(transactions(spark, data_dir, RULE_COLUMNS))
@@ -35,12 +44,16 @@ def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit counts, fraud rate and fraud caught per candidate rule."""
-    return features.rule_hits(transactions(spark, data_dir, STUDY_COLUMNS))
+    return features.rule_hits(
+        transactions(spark, data_dir, STUDY_COLUMNS), card_statistics(spark, data_dir)
+    )
 
 
 def rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate rules with their signal, measured fraud rate and intended use."""
-    return features.rule_catalog(spark, transactions(spark, data_dir, STUDY_COLUMNS))
+    return features.rule_catalog(
+        spark, transactions(spark, data_dir, STUDY_COLUMNS), card_statistics(spark, data_dir)
+    )
 
 
 def stratified_split(
@@ -64,7 +77,7 @@ def card_txn_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table used for training and scoring."""
-    return features.feature_frame(split_transactions(spark, data_dir))
+    return features.feature_frame(split_transactions(spark, data_dir), train_card_statistics(spark, data_dir))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +87,16 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each candidate feature per class."""
-    return features.feature_class_means(transactions(spark, data_dir, STUDY_COLUMNS))
+    return features.feature_class_means(
+        transactions(spark, data_dir, STUDY_COLUMNS), card_statistics(spark, data_dir)
+    )
 
 
 def rule_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share-of-signals rule score evaluated at three thresholds."""
-    return features.rule_score_evaluation(transactions(spark, data_dir, STUDY_COLUMNS))
+    return features.rule_score_evaluation(
+        transactions(spark, data_dir, STUDY_COLUMNS), card_statistics(spark, data_dir)
+    )
 
 
 # ---- reference SQL (DuckDB) -----------------------------------------------------------

@@ -15,6 +15,13 @@ AMOUNT_COLUMNS = ["card1", "TransactionAmt"]
 DEVICE_COLUMNS = ["DeviceType", "DeviceInfo"]
 
 
+def card_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount and fraud statistics of every card, written once per input."""
+    stats = patterns.card_amount_stats(transactions(spark, data_dir, CARD_COLUMNS))
+    signature = input_signature(spark, [table_path(data_dir, "transactions")])
+    return write_table_once(spark, stats, work_path(spark, "card_statistics", signature))
+
+
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card proxy: volume, total and average amount, fraud count."""
     return patterns.customer_metrics(transactions(spark, data_dir, CARD_COLUMNS))
@@ -44,17 +51,21 @@ def hourly_velocity(spark: SparkSession, data_dir: str, min_tx: int = 5) -> Data
 
 def customer_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card amount baseline with the mean + 3 deviations threshold."""
-    return patterns.customer_baseline(transactions(spark, data_dir, AMOUNT_COLUMNS))
+    return patterns.customer_baseline(card_statistics(spark, data_dir))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
     """Transactions above their card's mean + k sample deviations."""
-    return patterns.amount_outliers(transactions(spark, data_dir, AMOUNT_COLUMNS), k)
+    return patterns.amount_outliers(
+        transactions(spark, data_dir, AMOUNT_COLUMNS), card_statistics(spark, data_dir), k
+    )
 
 
 def top_outliers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The n largest amount outliers, rounded for display."""
-    return patterns.top_outliers(transactions(spark, data_dir, AMOUNT_COLUMNS), n)
+    return patterns.top_outliers(
+        transactions(spark, data_dir, AMOUNT_COLUMNS), card_statistics(spark, data_dir), n
+    )
 
 
 def many_devices(spark: SparkSession, data_dir: str, min_devices: int = 3) -> DataFrame:
@@ -84,11 +95,18 @@ def prev_txn_gap(spark: SparkSession, data_dir: str, fast_seconds: int = 60) ->
     return patterns.prev_txn_gap(read_transactions(spark, data_dir), fast_seconds, dedup=True)
 
 
+def card_session_bursts(spark: SparkSession, data_dir: str, max_gap: int = 3600) -> DataFrame:
+    """Each card's sessions of payments in quick succession, with their length and amount."""
+    columns = ["card1", "TransactionDT", "TransactionAmt"]
+    return patterns.card_session_bursts(transactions(spark, data_dir, columns), max_gap)
+
+
 def suspicious_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which suspicious patterns fire for each card."""
     return patterns.suspicious_customer_summary(
         transactions(spark, data_dir, [*CARD_COLUMNS, "TransactionDT", "addr1"]),
         identity(spark, data_dir, DEVICE_COLUMNS),
+        card_statistics(spark, data_dir),
     )
 
 
@@ -101,6 +119,18 @@ SELECT card1 AS customer_proxy, COUNT(*) AS tx_count, SUM(TransactionAmt) AS tot
 FROM t GROUP BY 1
 """
 
+CARD_SESSION_BURSTS_SQL = """
+WITH t AS (SELECT DISTINCT ON (TransactionID) * FROM transactions),
+g AS (SELECT *, TransactionDT - lag(TransactionDT) OVER w AS gap FROM t
+      WINDOW w AS (PARTITION BY card1 ORDER BY TransactionDT, TransactionID)),
+s AS (SELECT *, COUNT(*) FILTER (WHERE gap IS NULL OR gap >= 3600)
+             OVER (PARTITION BY card1 ORDER BY TransactionDT, TransactionID) AS session FROM g)
+SELECT card1 AS customer_proxy, MIN(TransactionDT) AS session_start, MAX(TransactionDT) AS session_end,
+       MAX(TransactionDT) - MIN(TransactionDT) AS duration_seconds, COUNT(*) AS tx_count,
+       SUM(TransactionAmt) AS total_amount, COUNT(*) FILTER (WHERE gap < 60) AS fast_repeat_count
+FROM s GROUP BY card1, session
+"""
+
 ENRICH_IDENTITY_SQL = """
 WITH t AS (SELECT DISTINCT * FROM transactions),
 i AS (SELECT DISTINCT TransactionID, DeviceType, DeviceInfo FROM identity)

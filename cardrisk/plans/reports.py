@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.operators import profile, segments
-from cardrisk.sources.tables import identity, table_path, transactions
+from cardrisk.sources.tables import (
+    identity,
+    read_table,
+    require_table_columns,
+    table_path,
+    transactions,
+)
 
 # Columns each family of reports reads (the scan and the de-duplication use only these).
 TEXT_COLUMNS = ["isFraud", "ProductCD", "card4", "card6", "P_emaildomain", "R_emaildomain"]
@@ -109,6 +115,13 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile(spark.read.parquet(table_path(data_dir, "transactions")))
 
 
+def check_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refuse incomplete source tables; count copies and ids that match no transaction."""
+    names = list(profile.TABLE_KEYS)
+    require_table_columns(spark, data_dir, names)
+    return profile.source_table_counts({n: read_table(spark, data_dir, n) for n in names})
+
+
 def missing_ranking(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Transactions columns by null share, highest first."""
     return profile.missing_ranking(spark.read.parquet(table_path(data_dir, "transactions")), n)
@@ -490,3 +503,21 @@ SELECT * FROM (
          value, tx_count, fraud_rate_pct FROM g)
 WHERE rank <= 15
 """
+
+CHECK_SOURCE_TABLES_SQL = """
+SELECT 'transactions' AS table_name, COUNT(*) AS row_count, COUNT(DISTINCT TransactionID) AS key_count,
+       COUNT(*) - COUNT(DISTINCT TransactionID) AS copy_count, 0 AS unmatched_count
+FROM transactions
+UNION ALL
+SELECT 'identity', COUNT(*), COUNT(DISTINCT TransactionID), COUNT(*) - COUNT(DISTINCT TransactionID),
+       COUNT(DISTINCT TransactionID) FILTER (WHERE TransactionID NOT IN (SELECT TransactionID FROM transactions))
+FROM identity
+UNION ALL
+SELECT 'score_requests', COUNT(*), COUNT(DISTINCT request_id), COUNT(*) - COUNT(DISTINCT request_id), NULL
+FROM score_requests
+UNION ALL
+SELECT 'model_scores', COUNT(*), COUNT(DISTINCT (TransactionID, model_name)),
+       COUNT(*) - COUNT(DISTINCT (TransactionID, model_name)),
+       COUNT(DISTINCT TransactionID) FILTER (WHERE TransactionID NOT IN (SELECT TransactionID FROM transactions))
+FROM model_scores
+"""

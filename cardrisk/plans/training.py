@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators import evaluate, features, models
 from cardrisk.operators.features import COUNT_FEATURE, FAST_REPEAT_FEATURE, SERVING_FEATURES
-from cardrisk.operators.patterns import card_amount_stats
-from cardrisk.plans.features import split_transactions
+from cardrisk.plans.features import split_transactions, train_card_statistics
 from cardrisk.session import run_key, work_path
 from cardrisk.sources.sinks import finished_attempt, input_signature, write_table_once
 from cardrisk.sources.tables import table_path
@@ -28,7 +27,9 @@ def _signature(spark: SparkSession, data_dir: str) -> str:
 
 def feature_table(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The feature frame of the stored transactions, materialized once."""
-    frame = features.feature_frame(split_transactions(spark, data_dir, 0.2, seed))
+    frame = features.feature_frame(
+        split_transactions(spark, data_dir, 0.2, seed), train_card_statistics(spark, data_dir, seed)
+    )
     base = work_path(spark, "feature_frame", _signature(spark, data_dir), seed)
     return write_table_once(spark, frame, base)
 
@@ -99,8 +100,9 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the tables compare_models writes: model_metrics, review_rates, threshold_comparison."""
-    compare_models(spark, data_dir)
     base = work_path(spark, "model_comparison", _signature(spark, data_dir))
+    if not finished_attempt(spark, f"{base}/{table}"):
+        compare_models(spark, data_dir)
     return spark.read.parquet(finished_attempt(spark, f"{base}/{table}"))
 
 
@@ -169,8 +171,7 @@ def ensure_bundle(spark: SparkSession, data_dir: str) -> str:
         return found
     frame = feature_table(spark, data_dir)
     model = models.fit(models.FOREST, frame, SERVING_FEATURES, **FOREST_PARAMS)
-    split = split_transactions(spark, data_dir, 0.2, DEFAULT_SEED)
-    stats = card_amount_stats(features.train_rows(split)).select(
+    stats = train_card_statistics(spark, data_dir, DEFAULT_SEED).select(
         "card1", "tx_count", "avg_amount", "std_amount", "max_amount"
     )
     version = "rf-" + run_key(base)[:10]

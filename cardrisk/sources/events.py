@@ -74,15 +74,24 @@ def _append_new(events: DataFrame, path: str) -> int:
 
 
 def append_events(
-    spark: SparkSession, events: DataFrame, path: str, batch_key: str | None = None
+    spark: SparkSession,
+    events: DataFrame,
+    path: str,
+    batch_key: str | None = None,
+    new_requests: bool = True,
 ) -> int:
-    """Append the events not yet in the table; returns how many were written."""
+    """Append the events not yet in the table; returns how many were written.
+
+    `new_requests` says that no other batch holds any of these requests, as in a stream.
+    Otherwise, as when a table of requests is scored again after it has grown, every event
+    is looked up in the table.
+    """
     ensure_event_table(spark, path)
     events = events.select(*EVENT_COLUMNS)
     check_required(events)
+    stored = read_events(spark, path)
     if batch_key is None:
-        existing = read_events(spark, path).select("event_id")
-        return _append_new(events.join(existing, "event_id", "left_anti"), path)
+        return _append_new(events.join(stored.select("event_id"), "event_id", "left_anti"), path)
     marks = f"{path.rstrip('/')}/_batches/{run_key(batch_key)}"
     if finished_attempt(spark, f"{marks}/published"):
         return 0
@@ -91,11 +100,11 @@ def append_events(
         write_table_once(
             spark, spark.range(1).select(F.current_date().alias("since")), f"{marks}/started"
         )
-        todo = events
-    else:
+    elif new_requests:
         since = spark.read.parquet(started).first()["since"]
-        existing = read_events(spark, path).filter(F.col("event_date") >= F.lit(since))
-        todo = events.join(existing.select("event_id"), "event_id", "left_anti")
+        stored = stored.filter(F.col("event_date") >= F.lit(since))
+    fresh = started is None and new_requests
+    todo = events if fresh else events.join(stored.select("event_id"), "event_id", "left_anti")
     n = _append_new(todo, path)
     write_table_once(spark, spark.range(1).select(F.lit(n).alias("appended")), f"{marks}/published")
     return n

@@ -93,3 +93,11 @@ SCHEMAS = {
     "score_requests": SCORE_REQUESTS,
     "model_scores": MODEL_SCORES,
 }
+
+# Columns without which a stored table is refused.
+REQUIRED_COLUMNS = {
+    "transactions": TRANSACTIONS_REQUIRED,
+    "identity": IDENTITY_REQUIRED,
+    "score_requests": ["request_id", "received_at", "body"],
+    "model_scores": ["TransactionID", "model_name", "fraud_score"],
+}

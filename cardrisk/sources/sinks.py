@@ -51,6 +51,14 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
     return "|".join(sorted(parts))
 
 
+def source_key(spark: SparkSession, path: str) -> str:
+    """What names a growing source: a folder's path, so that files arriving later belong to it.
+
+    A single file can't grow; another one in its place is another source.
+    """
+    return input_signature(spark, [path]) if is_file(spark, path) else path
+
+
 def finished_attempt(spark: SparkSession, base: str) -> str | None:
     for child in list_children(spark, base):
         if child.rsplit("/", 1)[-1].startswith("attempt-") and exists(spark, f"{child}/_SUCCESS"):

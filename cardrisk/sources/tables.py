@@ -1,16 +1,18 @@
 """Readers for the four input tables and the one-row-per-key views over them.
 
-Tables live as `<data_dir>/<name>.parquet`. Re-delivered rows are exact copies, so
-"once per key" is a `dropDuplicates` on the key: a hash shuffle on an id column,
-which spreads evenly whatever the skew of the business keys.
+Tables live as `<data_dir>/<name>.parquet`. Re-delivered rows are exact copies. The
+first job that needs a table once per id writes it so, after checking that no required
+column is absent; all later jobs read that stored table and shuffle nothing for it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.sources.schemas import SCHEMAS
-from cardrisk.sources.sinks import exists
+from cardrisk.session import work_path
+from cardrisk.sources.ingest import MissingColumnsError
+from cardrisk.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
+from cardrisk.sources.sinks import exists, finished_attempt, input_signature, write_table_once
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,34 +45,38 @@ def unique_transactions(tx: DataFrame) -> DataFrame:
     return tx.dropDuplicates(["TransactionID"])
 
 
-def unique_identity(identity: DataFrame) -> DataFrame:
-    return identity.dropDuplicates(["TransactionID"])
+def require_table_columns(spark: SparkSession, data_dir: str, names: list[str]) -> None:
+    """Fail, naming every required column that one of the stored tables lacks."""
+    missing = []
+    for name in names:
+        stored = spark.read.parquet(table_path(data_dir, name)).columns
+        missing += [f"{name}.{c}" for c in REQUIRED_COLUMNS[name] if c not in stored]
+    if missing:
+        raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
 
 
-def unique_rows(df: DataFrame, key: str, columns: list[str] | None) -> DataFrame:
-    """Rows once per `key`, keeping `columns` (all columns when None).
+def once_per_id(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table once per TransactionID, written once per input."""
+    base = work_path(spark, f"once_per_id/{name}", input_signature(spark, [table_path(data_dir, name)]))
+    if done := finished_attempt(spark, base):
+        return spark.read.schema(SCHEMAS[name]).parquet(done)
+    require_table_columns(spark, data_dir, [name])
+    unique = read_table(spark, data_dir, name).dropDuplicates(["TransactionID"])
+    return write_table_once(spark, unique, base)
 
-    Copies of a key are identical rows, so a distinct over the key and the wanted
-    columns drops them exactly. That distinct is a hash aggregate over only the
-    columns the job reads (the scan is pruned to them); a `dropDuplicates` keeping
-    every column would sort-aggregate text columns instead.
-    """
-    if columns is None:
-        return df.dropDuplicates([key])
-    wanted = [key, *[c for c in dict.fromkeys(columns) if c != key]]
-    # Partitioned on the key alone: the distinct needs no further shuffle, and joins
-    # on the key (identity, labels) reuse this partitioning.
-    return df.select(*wanted).repartition(key).distinct()
+
+def _columns(df: DataFrame, columns: list[str] | None) -> DataFrame:
+    return df if columns is None else df.select(*dict.fromkeys(["TransactionID", *columns]))
 
 
 def transactions(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The transactions table once per TransactionID (optionally only some columns)."""
-    return unique_rows(read_transactions(spark, data_dir), "TransactionID", columns)
+    return _columns(once_per_id(spark, data_dir, "transactions"), columns)
 
 
 def identity(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The identity table once per TransactionID (optionally only some columns)."""
-    return unique_rows(read_identity(spark, data_dir), "TransactionID", columns)
+    return _columns(once_per_id(spark, data_dir, "identity"), columns)
 
 
 # Columns the exploration screens preview, in display order.

@@ -19,7 +19,7 @@ def test_sequence_windows_are_split_by_time_block(spark, small_dir):
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = reports.fraud_by_product(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<TransactionID:bigint,isFraud:int,ProductCD:string>" in plan
+    assert "ReadSchema: struct<isFraud:int,ProductCD:string>" in plan
 
 
 def test_segment_aggregates_are_partial(spark, small_dir):

@@ -12,8 +12,10 @@ from cardrisk.operators.features import (
     class_weights,
     feature_frame,
     stratified_split,
+    train_rows,
     train_card_baseline,
 )
+from cardrisk.operators.patterns import card_amount_stats
 from cardrisk.sources.tables import read_transactions, unique_transactions
 
 
@@ -70,7 +72,7 @@ def test_class_weights_law(spark, small_dir):
 
 def test_feature_frame_against_pandas(spark, small_dir):
     split = _split(spark, small_dir)
-    frame = feature_frame(split).toPandas().set_index("TransactionID")
+    frame = feature_frame(split, card_amount_stats(train_rows(split))).toPandas().set_index("TransactionID")
     assert list(frame.columns) == ["split", "isFraud", *ALL_FEATURES]
     assert frame.index.is_unique
     tx = split.toPandas()
