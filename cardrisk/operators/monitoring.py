@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions import label_or_missing, pct_half_up
+from cardrisk.functions import amount_bucket, label_or_missing, pct_half_up
 from cardrisk.operators.percentiles import exact_percentiles
 
 SECONDS_A_WEEK = 604800
@@ -121,3 +121,48 @@ def segment_rates_by_week(tx: DataFrame, min_tx: int = 100) -> DataFrame:
         pct_half_up("fraud_tx_count", "tx_count").alias("fraud_rate_pct"),
         pct_half_up("all_fraud", "all_tx").alias("all_weeks_rate_pct"),
     )
+
+
+def _value_counts(rows: DataFrame, fields: dict[str, Column], name: str) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), v.alias("value")) for f, v in fields.items()])
+    return rows.select(F.explode(pairs).alias("p")).groupBy("p.field", "p.value").agg(F.count("*").alias(name))
+
+
+def request_drift(requests: DataFrame, tx: DataFrame, cards: DataFrame) -> DataFrame:
+    """How far the mix of valid requests lies from that of the labelled transactions.
+
+    One row per field and value with its count and share on both sides. `field_distance`
+    is the share of one side that would have to change its value to match the other: 0
+    for equal mixes, 1 for mixes without a common value. `cards` has one row for every
+    card1 in `tx`. Missing text counts as the value 'missing'; a side without rows has
+    shares of 0.
+    """
+    seen = requests.dropDuplicates(["request_id"]).join(
+        cards.select("card1", F.lit("known").alias("card_seen")), "card1", "left"
+    )
+    text = {"card4": "card4", "card6": "card6", "p_emaildomain": "P_emaildomain", "r_emaildomain": "R_emaildomain"}
+    of_requests = {
+        "product_cd": label_or_missing("product_cd", upper=True),
+        **{f: label_or_missing(f) for f in text},
+        "amount_bucket": amount_bucket("transaction_amount"),
+        "card_seen": F.coalesce("card_seen", F.lit("new")),
+    }
+    of_tx = {
+        "product_cd": label_or_missing("ProductCD", upper=True),
+        **{f: label_or_missing(c) for f, c in text.items()},
+        "amount_bucket": amount_bucket("TransactionAmt"),
+        "card_seen": F.lit("known"),
+    }
+    both = _value_counts(tx, of_tx, "tx_count").join(
+        _value_counts(seen, of_requests, "request_count"), ["field", "value"], "full"
+    ).fillna(0, ["tx_count", "request_count"])
+    # One row per distinct value is left.
+    field = Window.partitionBy("field")
+
+    def share(count: str) -> Column:
+        total = F.sum(count).over(field)
+        return F.when(total > 0, F.col(count) / total).otherwise(F.lit(0.0))
+
+    shares = both.withColumns({"tx_share": share("tx_count"), "request_share": share("request_count")})
+    distance = F.sum(F.abs(F.col("request_share") - F.col("tx_share"))).over(field) / 2
+    return shares.withColumn("field_distance", distance)

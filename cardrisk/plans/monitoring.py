@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.operators import monitoring
 from cardrisk.plans import patterns, reports, training
-from cardrisk.plans.requests import validated_requests
+from cardrisk.plans.requests import valid_requests, validated_requests
 from cardrisk.session import work_path
 from cardrisk.sources.exports import write_csv_once
 from cardrisk.sources.sinks import input_signature
@@ -25,6 +25,16 @@ def score_drift_by_day(spark: SparkSession, data_dir: str, threshold: float = 0.
     return monitoring.score_drift_by_day(read_model_scores(spark, data_dir), threshold)
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field by field, whether incoming requests look like the transactions the model learned from."""
+    columns = ["ProductCD", "card4", "card6", "P_emaildomain", "R_emaildomain", "TransactionAmt"]
+    return monitoring.request_drift(
+        valid_requests(spark, data_dir),
+        transactions(spark, data_dir, columns),
+        patterns.card_statistics(spark, data_dir),
+    )
+
+
 def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's scores read as probabilities, in ten score bins."""
     tx = transactions(spark, data_dir, ["TransactionID", "isFraud"])
