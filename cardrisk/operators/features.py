@@ -209,47 +209,53 @@ def class_weights(split_tx: DataFrame) -> DataFrame:
     return counts.select("isFraud", "row_count", (n / (F.lit(2.0) * F.col("row_count"))).alias("weight"))
 
 
-def feature_frame(
+def serving_frame(
     split_tx: DataFrame,
     stats: DataFrame,
     p_domains: list[str] = DEFAULT_P_DOMAINS,
     r_domains: list[str] = DEFAULT_R_DOMAINS,
-    fast_seconds: int = 60,
     k: float = 3.0,
 ) -> DataFrame:
-    """One row per transaction: split, label and the ten features (flags as 0/1 doubles).
+    """One row per transaction: split, label, the served model's features and the card count.
 
-    `stats` are the `card_amount_stats` of the train rows; the fast-repeat flag looks at
-    the previous row of the same card within the same split.
+    `stats` are the `card_amount_stats` of the train rows; flags are 0/1 doubles.
     """
     flags = transaction_flags(p_domains, r_domains)
     limit = F.col("avg_amount") + F.lit(k) * F.col("std_amount")
     limits = stats.select("card1", F.col("tx_count").alias("__train_count"), limit.alias("__limit"))
-    base = split_tx.join(limits, "card1", "left")
-    seq = with_previous(
-        split_tx.select("TransactionID", "split", "card1", "TransactionDT"),
-        ["split", "card1"],
-        ["TransactionDT"],
-    ).select(
-        "TransactionID",
-        flag(
-            F.col("has_prev") & (F.col("TransactionDT") - F.col("prev_TransactionDT") < fast_seconds)
-        ).alias("__fast"),
-    )
-    feats = {f"feat_{name}": flags[name] for name in [
-        "productcd_c_flag", "high_risk_r_email_flag", "card6_credit_flag",
-        "high_risk_p_email_flag", "card4_discover_flag", "missing_r_email_flag",
-    ]}
+    feats = {f"feat_{name}": flags[name] for name in RULE_FLAGS}
     feats["feat_amount_log1p"] = F.log1p(F.col("TransactionAmt"))
     feats["feat_amount_gt_card1_avg_plus_3std"] = flag(F.col("TransactionAmt") > F.col("__limit"))
     feats[COUNT_FEATURE] = F.log1p(F.coalesce(F.col("__train_count"), F.lit(0)).cast("double"))
-    out = base.join(seq, "TransactionID")
-    return out.select(
+    return split_tx.join(limits, "card1", "left").select(
         "TransactionID",
         "split",
         "isFraud",
-        *[feats[f].cast("double").alias(f) for f in SERVING_FEATURES + [COUNT_FEATURE]],
-        F.col("__fast").cast("double").alias(FAST_REPEAT_FEATURE),
+        *[feats[f].cast("double").alias(f) for f in [*SERVING_FEATURES, COUNT_FEATURE]],
+    )
+
+
+def feature_frame(
+    split_tx: DataFrame,
+    stats: DataFrame,
+    p_domains: list[str] = DEFAULT_P_DOMAINS,
+    r_domains: list[str] = DEFAULT_R_DOMAINS,
+    fast_seconds: int = 60,
+    k: float = 3.0,
+) -> DataFrame:
+    """The serving frame with the fast-repeat flag: ten features per transaction.
+
+    The flag looks at the previous row of the same card within the same split.
+    """
+    seq = with_previous(
+        split_tx.select("TransactionID", "split", "card1", "TransactionDT"),
+        ["split", "card1"],
+        ["TransactionDT"],
+    )
+    gap = F.col("TransactionDT") - F.col("prev_TransactionDT")
+    fast = flag(F.col("has_prev") & (gap < fast_seconds)).cast("double")
+    return serving_frame(split_tx, stats, p_domains, r_domains, k).join(
+        seq.select("TransactionID", fast.alias(FAST_REPEAT_FEATURE)), "TransactionID"
     )
 
 

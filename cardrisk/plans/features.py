@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.operators import features
+from cardrisk.operators import features, history
 from cardrisk.operators.patterns import card_amount_stats
 from cardrisk.plans.patterns import card_statistics
 from cardrisk.session import work_path
@@ -80,6 +80,12 @@ def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_frame(split_transactions(spark, data_dir), train_card_statistics(spark, data_dir))
 
 
+def card_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's card as it was known just before, for training without hindsight."""
+    columns = ["card1", "TransactionDT", "TransactionAmt"]
+    return history.card_history_features(transactions(spark, data_dir, columns))
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced class weights of the train rows."""
     return features.class_weights(split_transactions(spark, data_dir))
@@ -201,3 +207,25 @@ SELECT threshold, tp, fp, fn, tn, precision, recall,
        (SELECT roc_auc FROM auc) AS roc_auc
 FROM m
 """
+
+CARD_HISTORY_FEATURES_SQL = """
+WITH t AS (SELECT DISTINCT ON (TransactionID) TransactionID, card1, TransactionDT, TransactionAmt
+           FROM transactions),
+h AS (
+  SELECT *, COUNT(*) OVER w AS n, AVG(TransactionAmt) OVER w AS a, MIN(TransactionAmt) OVER w AS least,
+         COALESCE(STDDEV_SAMP(TransactionAmt) OVER w, 0) AS sd
+  FROM t WINDOW w AS (PARTITION BY card1 ORDER BY TransactionDT, TransactionID
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+r AS (
+  SELECT b.TransactionID, COUNT(*) AS recent
+  FROM t b JOIN t a ON a.card1 = b.card1 AND a.TransactionDT >= b.TransactionDT - 3600
+       AND (a.TransactionDT < b.TransactionDT
+            OR (a.TransactionDT = b.TransactionDT AND a.TransactionID < b.TransactionID))
+  GROUP BY 1)
+SELECT TransactionID, card1 AS customer_proxy, n AS prior_tx_count, a AS prior_avg_amount,
+       a + 3 * sd AS amount_limit,
+       CASE WHEN TransactionAmt > a + 3 * sd AND TransactionAmt > least THEN 1 ELSE 0 END
+         AS amount_above_limit_flag,
+       COALESCE(recent, 0) AS tx_last_hour
+FROM h LEFT JOIN r USING (TransactionID)
+"""
