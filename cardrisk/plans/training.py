@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.operators import evaluate, features, models
+from cardrisk.operators import backtest, evaluate, features, models
 from cardrisk.operators.features import COUNT_FEATURE, FAST_REPEAT_FEATURE, SERVING_FEATURES
-from cardrisk.plans.features import split_transactions, train_card_statistics
+from cardrisk.plans.features import STUDY_COLUMNS, split_transactions, train_card_statistics
 from cardrisk.session import run_key, work_path
 from cardrisk.sources.sinks import finished_attempt, input_signature, write_table_once
-from cardrisk.sources.tables import table_path
+from cardrisk.sources.tables import table_path, transactions
 
 DEFAULT_SEED = 42
 DECISION_THRESHOLD = 0.7
@@ -207,3 +207,21 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(sizes["train"]).cast("long").alias("train_rows"),
         F.lit(sizes["validation"]).cast("long").alias("validation_rows"),
     )
+
+
+def time_backtest(spark: SparkSession, data_dir: str, periods: int = 6) -> DataFrame:
+    """How the served model would have done in use: each period scored by a model of its past.
+
+    The scores of a period are written once per input, so a run that was stopped goes on
+    with the period it was at.
+    """
+    tx = backtest.with_period(transactions(spark, data_dir, [*STUDY_COLUMNS, "TransactionDT"]), periods)
+    sizes = backtest.period_sizes(tx)
+    base = work_path(spark, "time_backtest", _signature(spark, data_dir), periods, sorted(FOREST_PARAMS.items()))
+    scored = []
+    for period in [s["period"] for s in backtest.periods_to_test(sizes)]:
+        place = f"{base}/{period}"
+        if not finished_attempt(spark, place):
+            write_table_once(spark, backtest.score_period(tx, period, **FOREST_PARAMS), place)
+        scored.append(spark.read.parquet(finished_attempt(spark, place)))
+    return backtest.period_metrics(spark, sizes, scored, DECISION_THRESHOLD)
