@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.operators import approx
-from cardrisk.session import work_root
+from cardrisk.session import work_path
 from cardrisk.sources import ingest
 from cardrisk.sources.tables import identity, table_path, transactions
 
@@ -13,7 +13,7 @@ from cardrisk.sources.tables import identity, table_path, transactions
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, de-duplicated transactions table (rejected rows quarantined)."""
     table, _ = ingest.ingest_transactions(
-        spark, table_path(data_dir, "transactions"), f"{work_root(spark)}/ingested"
+        spark, table_path(data_dir, "transactions"), work_path(spark, "ingested")
     )
     return table
 
@@ -21,7 +21,7 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, de-duplicated identity table (rejected rows quarantined)."""
     table, _ = ingest.ingest_identity(
-        spark, table_path(data_dir, "identity"), f"{work_root(spark)}/ingested"
+        spark, table_path(data_dir, "identity"), work_path(spark, "ingested")
     )
     return table
 

@@ -63,3 +63,8 @@ def work_path(spark: SparkSession, job: str, *key_parts: object) -> str:
     from cardrisk import __version__
 
     return f"{work_root(spark)}/{job}/{run_key(__version__, *key_parts)}"
+
+
+def lasting_path(spark: SparkSession, table: str, *key_parts: object) -> str:
+    """Folder of a table that later runs continue, those of later releases included."""
+    return f"{work_root(spark)}/{table}/{run_key(*key_parts)}"
