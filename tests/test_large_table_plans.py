@@ -77,8 +77,17 @@ HOT_CARD_JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def fresh_dir(medium_dir, tmp_path_factory):
+    """The tables at a new place, so that nothing stored from them in fewer files is reused."""
+    folder = tmp_path_factory.mktemp("tables")
+    for name in ["transactions", "identity", "score_requests"]:
+        shutil.copy(f"{medium_dir}/{name}.parquet", folder)
+    return str(folder)
+
+
 @pytest.mark.parametrize("job", HOT_CARD_JOBS)
-def test_hot_card_is_split(spark, medium_dir, job):
+def test_hot_card_is_split(spark, fresh_dir, job):
     """With no side small enough to broadcast, the join splits the card with a tenth of all rows."""
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -95,7 +104,7 @@ def test_hot_card_is_split(spark, medium_dir, job):
     try:
         for k, v in limits.items():
             spark.conf.set(k, v)
-        df = HOT_CARD_JOBS[job](spark, medium_dir)
+        df = HOT_CARD_JOBS[job](spark, fresh_dir)
         df.collect()
         assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
     finally:
