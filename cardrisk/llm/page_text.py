@@ -2,8 +2,10 @@
 
 Each page scores its containers by the text in them. The pages of a host vote on the path
 of the best ones, a path being the tags from the page's root with their class names, less
-any digits. Every page then gives up the text under its host's winning path; a page that
-has no such container uses its own best one.
+any digits. The container with the most text seldom holds the headline and the lead, so it
+stands for the article around it, or where there is none for the nearest element with more
+text, if the host's pages agree on that too. Every page then gives up the text under its
+host's path; a page that has little of its text there uses its own best container.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ SIDE_WORDS = {
     "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
 }
 VOTES = 3
+# The least part of a page's text that its host's path must hold.
+MIN_SHARE = 0.1
 
 
 class Element(NamedTuple):
@@ -156,24 +160,61 @@ def score_containers(page: Page) -> dict[int, float]:
     return scores
 
 
-def vote(source: str) -> list[tuple[str, float]]:
-    """The paths of a page's best containers with their share of its score."""
+def text_below(page: Page) -> list[int]:
+    """The unlinked characters in each element and all that is inside it."""
+    below = [0] * len(page.elements)
+    for owner, text, linked in page.blocks:
+        if owner >= 0:
+            below[owner] += max(len(text) - linked, 0)
+    for i in range(len(below) - 1, -1, -1):
+        if page.elements[i].parent >= 0:
+            below[page.elements[i].parent] += below[i]
+    return below
+
+
+def _article_around(page: Page, i: int) -> int | None:
+    """The outermost article or main element that an element is or lies in."""
+    found = None
+    while i >= 0:
+        if page.elements[i].tag in ("article", "main"):
+            found = i
+        i = page.elements[i].parent
+    return found
+
+
+def _whole(page: Page, below: list[int], i: int) -> int:
+    """The article around a container, or else the nearest element around it with more text."""
+    if (article := _article_around(page, i)) is not None:
+        return article
+    above = page.elements[i].parent
+    while above >= 0 and below[above] == below[i]:
+        above = page.elements[above].parent
+    return above if above >= 0 else i
+
+
+def vote(source: str) -> list[tuple[str, str, float]]:
+    """The paths of a page's best containers, those of the whole texts around them, and their share of its score."""
     page = parse_page(source)
     scores = score_containers(page)
+    below = text_below(page)
     best = sorted(scores, key=lambda i: (-scores[i], i))[:VOTES]
     total = sum(scores[i] for i in best) or 1.0
-    return [(page.elements[i].path, scores[i] / total) for i in best if scores[i] > 0]
+    paths = [e.path for e in page.elements]
+    return [(paths[i], paths[_whole(page, below, i)], scores[i] / total) for i in best if scores[i] > 0]
 
 
 def extract(source: str, path: str | None) -> str:
-    """The text under a path, or under the page's best container where it has no such path."""
+    """The text under a path, or around the page's best container where the path holds little of its text."""
     page = parse_page(source)
+    below = text_below(page)
     chosen = [i for i, e in enumerate(page.elements) if e.path == path and not e.side]
-    if not chosen:
+    chosen = sorted({i if (a := _article_around(page, i)) is None else a for i in chosen})
+    total = sum(max(len(text) - linked, 0) for _, text, linked in page.blocks)
+    if not chosen or sum(below[i] for i in chosen) < MIN_SHARE * total:
         scores = score_containers(page)
         if not scores:
             return "\n\n".join(text for _, text, _ in page.blocks)
-        chosen = [min(scores, key=lambda i: (-scores[i], i))]
+        chosen = [_whole(page, below, min(scores, key=lambda i: (-scores[i], i)))]
     inside = [(i, page.ends[i]) for i in chosen]
     return "\n\n".join(text for owner, text, _ in page.blocks if any(a <= owner < b for a, b in inside))
 
@@ -185,17 +226,19 @@ def host_of(url: Column) -> Column:
 
 
 def host_paths(pages: DataFrame, source: str = "html", url: str = "url") -> DataFrame:
-    """(host, path): the container path with the most votes on each host; ties go by name."""
+    """(host, path): where the whole text lies around the container path with the most votes; ties go by name."""
 
-    @F.pandas_udf("array<struct<path:string,share:double>>")
+    @F.pandas_udf("array<struct<path:string,whole:string,share:double>>")
     def votes(sources: pd.Series) -> pd.Series:
         return pd.Series([vote(s) if s else [] for s in sources])
 
     cast = pages.select(host_of(F.col(url)).alias("host"), F.explode(votes(source)).alias("vote"))
-    sums = cast.where("host IS NOT NULL").groupBy("host", F.col("vote.path").alias("path"))
-    sums = sums.agg(F.round(F.sum("vote.share"), 6).alias("votes"))
-    best = F.max_by("path", F.struct("votes", "path"))
-    return sums.groupBy("host").agg(best.alias("path"))
+    each = cast.where("host IS NOT NULL").groupBy("host", F.col("vote.path").alias("path"), F.col("vote.whole").alias("whole"))
+    each = each.agg(F.round(F.sum("vote.share"), 6).alias("votes"))
+    sums = each.groupBy("host", "path").agg(
+        F.round(F.sum("votes"), 6).alias("votes"), F.max_by("whole", F.struct("votes", "whole")).alias("whole")
+    )
+    return sums.groupBy("host").agg(F.max_by("whole", F.struct("votes", "path")).alias("path"))
 
 
 def extract_pages(pages: DataFrame, source: str = "html", url: str = "url") -> DataFrame:

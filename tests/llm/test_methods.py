@@ -243,6 +243,21 @@ def test_pages_of_a_host_agree_on_their_container(spark):
     assert out[9] == "Head 9\n\nFirst & best part of it all\n\nSecond part, and no more"
 
 
+def _page_texts(spark, bodies):
+    pages = [(i, "http://h.example/a", f"<html><body>{body}</body></html>") for i, body in enumerate(bodies)]
+    out = page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    return [r.text.split("\n\n") for r in sorted(out, key=lambda r: r.page_id)]
+
+
+def test_pages_keep_the_text_around_their_largest_container(spark):
+    long = _text(random.Random(13), 80)
+    article = f"<article><h1>Head</h1><p>Lead</p><div class=body><p>{long}</p></div></article>"
+    other = f"<article><div class=body>Short</div></article><div class=story><h2>Other</h2><div><p>{long}</p></div></div>"
+    assert _page_texts(spark, [article] * 4 + [other]) == [["Head", "Lead", long]] * 4 + [["Other", long]]
+    sections = f"<div><h1>Head</h1><section class=a>Lead</section><section class=b>{long}</section></div><p><a href=/>Next</a></p>"
+    assert _page_texts(spark, [sections] * 3) == [["Head", "Lead", long]] * 3
+
+
 def test_shards_are_even_and_keep_groups_together(spark):
     docs = spark.range(4000).select(
         F.col("id").alias("doc_id"), (F.col("id") % 900 + 1).alias("size"), (F.col("id") % 900).alias("group")
