@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -33,7 +34,7 @@ PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre",
 BLOCKS = CONTAINERS | PARAGRAPHS | {
     "ul", "ol", "dl", "table", "tbody", "thead", "figure", "hr", "nav", "header", "footer", "aside", "form",
 }
-# Parts of a page that are never its article, by tag, or by a word of their class, id or role.
+# Parts of a page beside its article, by tag, or by a name in their class, id or role.
 SIDE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 SIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -41,8 +42,22 @@ SIDE_WORDS = {
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related",
     "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
 }
+# Those that can hold more text than a short article does.
+LONG_TAGS = {"footer", "dialog"}
+LONG_WORDS = {
+    "comment", "comments", "consent", "contentinfo", "cookie", "cookies", "discussion", "footer", "related", "replies",
+}
+# What a name can have beside such a word and still mean the same part, as in "site-footer" but not "has-sidebar".
+PLACE_WORDS = {
+    "area", "bar", "block", "bottom", "box", "buttons", "container", "global", "inner", "item", "left", "links", "list",
+    "main", "outer", "page", "post", "posts", "primary", "right", "secondary", "section", "site", "slot", "top", "unit",
+    "widget", "wrap", "wrapper",
+}
+HEADER_NAMES = {"header", "site-header", "main-header", "page-header", "top-header", "global-header"}
+# What an element is by itself.
+TEXT, SIDE, LONG_SIDE, HIDDEN = range(4)
 VOTES = 3
-# The least part of a page's text that its host's path must hold.
+# The least part of a page's text that its host's path, or an element kept despite its name, must hold.
 MIN_SHARE = 0.1
 
 
@@ -50,49 +65,101 @@ class Element(NamedTuple):
     tag: str
     path: str
     parent: int
-    side: bool
+    part: int
 
 
 class Page(NamedTuple):
-    """Elements in page order with the number after their last descendant, and text blocks."""
+    """Elements in page order with the number after their last descendant, which lie in side parts, and text blocks."""
 
     elements: list[Element]
     ends: list[int]
+    side: list[bool]
     blocks: list[tuple[int, str, int]]
 
 
+@lru_cache(1 << 14)
+def _part_of_name(name: str) -> int:
+    """The part that a whole class name, id or role stands for."""
+    words = set(_WORD.findall(name))
+    if not words & SIDE_WORDS or words - SIDE_WORDS - PLACE_WORDS:
+        return TEXT
+    return LONG_SIDE if words & LONG_WORDS else SIDE
+
+
 def _element(tag: str, attributes: str, parent: int, above: Element | None, in_article: bool) -> Element:
     values = {m[1].lower(): (m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
     classes = values.get("class", "").lower()
-    words = set(_WORD.findall(f"{classes} {values.get('id', '').lower()} {values.get('role', '').lower()}"))
-    side = (
-        tag in SIDE_TAGS
-        or (tag == "header" or "header" in words) and not in_article
-        or tag not in ("html", "body", "main", "article") and bool(words & SIDE_WORDS)
-        or "hidden" in values
-        or "display:none" in values.get("style", "").replace(" ", "").lower()
-    )
+    names = f"{classes} {values.get('id', '').lower()} {values.get('role', '').lower()}".split()
+    part = TEXT
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower():
+        part = HIDDEN
+    elif tag in SIDE_TAGS:
+        part = LONG_SIDE if tag in LONG_TAGS else SIDE
+    elif tag not in ("html", "body", "main", "article") and names:
+        part = max(map(_part_of_name, names))
+    if part == TEXT and not in_article and (tag == "header" or not HEADER_NAMES.isdisjoint(names)):
+        part = SIDE
     name = ".".join([tag, *sorted(re.sub(r"\d+", "", classes).split())])
-    path = f"{above.path}>{name}" if above else name
-    return Element(tag, path, parent, side or bool(above and above.side))
+    return Element(tag, f"{above.path}>{name}" if above else name, parent, part)
+
+
+def _side_parts(elements: list[Element], pieces: list[tuple[int, str, bool]], long_too: bool = False) -> list[bool]:
+    """Whether each element lies in a side part of the page.
+
+    An element around the page's main element, all its articles or most of its unlinked
+    text is no side part, whatever its name, unless it stands beside the article. Comments,
+    notices on cookies and the like can outweigh a short article, so their text only
+    counts (`long_too`) where no other is left.
+    """
+    # The last place in a list, which a parent of -1 means, is the whole page's.
+    mains = [e.tag == "main" for e in elements] + [False]
+    for i in range(len(elements) - 1, -1, -1):
+        mains[elements[i].parent] |= mains[i]
+    left_out = [False] * (len(elements) + 1)
+    article_of = [-1] * (len(elements) + 1)
+    for i, e in enumerate(elements):
+        own = e.part == HIDDEN or e.part == LONG_SIDE and not long_too and not mains[i]
+        left_out[i] = own or left_out[e.parent]
+        article_of[i] = article_of[e.parent]
+        if article_of[i] < 0 and e.tag in ("article", "main"):
+            article_of[i] = i
+    size = [0] * (len(elements) + 1)
+    with_long = size.copy()
+    for i, text, linked in pieces:
+        if not linked:
+            with_long[i] += len(text.strip())
+            size[i] += 0 if left_out[i] else len(text.strip())
+    articles = [int(e.tag == "article" and not out) for e, out in zip(elements, left_out)] + [0]
+    for i in range(len(elements) - 1, -1, -1):
+        size[elements[i].parent] += size[i]
+        with_long[elements[i].parent] += with_long[i]
+        articles[elements[i].parent] += articles[i]
+    marked = mains[-1] or articles[-1] > 0
+
+    def is_whole(i: int) -> bool:
+        if mains[i] or 0 < articles[i] == articles[-1]:
+            return True
+        top = article_of[i]
+        most = 2 * size[i] > size[top] and with_long[i] >= MIN_SHARE * with_long[top]
+        return most and (not marked or top >= 0 or articles[i] > 0)
+
+    side = [False] * (len(elements) + 1)
+    for i, e in enumerate(elements):
+        side[i] = side[e.parent] or left_out[i] or e.part != TEXT and not is_whole(i)
+    if not long_too and not any(text.strip() and not linked and not side[i] for i, text, linked in pieces):
+        return _side_parts(elements, pieces, True)
+    return side
 
 
 def parse_page(source: str) -> Page:
     """The page's elements and the text blocks outside side parts, as (element, text, linked characters)."""
     elements: list[Element] = []
     ends: list[int] = []
-    blocks: list[tuple[int, str, int]] = []
     stack: list[int] = []
-    pieces: list[str] = []
-    linked = articles = 0
-    owner = -1
-
-    def flush() -> None:
-        nonlocal linked
-        if pieces and (text := " ".join(html.unescape("".join(pieces)).split())):
-            blocks.append((owner, text, linked))
-        pieces.clear()
-        linked = 0
+    # (innermost element, text, whether it is linked), and where each block's pieces end.
+    pieces: list[tuple[int, str, bool]] = []
+    breaks: list[int] = []
+    articles = 0
 
     def close(depth: int) -> None:
         nonlocal articles
@@ -102,13 +169,8 @@ def parse_page(source: str) -> Page:
             articles -= elements[i].tag in ("article", "main")
 
     def read(text: str) -> None:
-        nonlocal linked, owner
-        if text and not (stack and elements[stack[-1]].side):
-            if not pieces:
-                owner = next((i for i in reversed(stack) if elements[i].tag in BLOCKS), -1)
-            pieces.append(text)
-            if stack and any(elements[i].tag == "a" for i in stack[-3:]):
-                linked += len(text)
+        if text:
+            pieces.append((stack[-1] if stack else -1, text, any(elements[i].tag == "a" for i in stack[-3:])))
 
     done = 0
     for m in _TOKEN.finditer(source):
@@ -118,7 +180,7 @@ def parse_page(source: str) -> Page:
             continue
         tag = m[3].lower()
         if tag in BLOCKS:
-            flush()
+            breaks.append(len(pieces))
         elif tag in ("br", "td", "th"):
             read(" ")
         if m[2]:
@@ -141,9 +203,20 @@ def parse_page(source: str) -> Page:
             stack.append(len(elements) - 1)
             articles += tag in ("article", "main")
     read(source[done:])
-    flush()
     close(0)
-    return Page(elements, ends, blocks)
+
+    side = _side_parts(elements, pieces)
+    blocks: list[tuple[int, str, int]] = []
+    start = 0
+    for end in [*breaks, len(pieces)]:
+        own = [p for p in pieces[start:end] if not side[p[0]]]
+        start = end
+        if own and (text := " ".join(html.unescape("".join(p[1] for p in own)).split())):
+            owner = own[0][0]
+            while owner >= 0 and elements[owner].tag not in BLOCKS:
+                owner = elements[owner].parent
+            blocks.append((owner, text, sum(len(p[1]) for p in own if p[2])))
+    return Page(elements, ends, side, blocks)
 
 
 def score_containers(page: Page) -> dict[int, float]:
@@ -207,7 +280,7 @@ def extract(source: str, path: str | None) -> str:
     """The text under a path, or around the page's best container where the path holds little of its text."""
     page = parse_page(source)
     below = text_below(page)
-    chosen = [i for i, e in enumerate(page.elements) if e.path == path and not e.side]
+    chosen = [i for i, e in enumerate(page.elements) if e.path == path and not page.side[i]]
     chosen = sorted({i if (a := _article_around(page, i)) is None else a for i in chosen})
     total = sum(max(len(text) - linked, 0) for _, text, linked in page.blocks)
     if not chosen or sum(below[i] for i in chosen) < MIN_SHARE * total:

@@ -258,6 +258,16 @@ def test_pages_keep_the_text_around_their_largest_container(spark):
     assert _page_texts(spark, [sections] * 3) == [["Head", "Lead", long]] * 3
 
 
+def test_names_of_layouts_hide_no_text(spark):
+    long = _text(random.Random(14), 80)
+    for name in ("content has-sidebar", "no-sidebar", "sidebar", "search"):
+        assert _page_texts(spark, [f'<p>Lead</p><div class="{name}"><p>{long}</p></div>']) == [["Lead", long]]
+    parts = f'<div id=ad-top>Buy</div><div class="comments-area"><article>{long}</article></div><div class=site-footer>x</div>'
+    headed = f'<div class=banner><article><h2 id=social-impact>Head</h2><p class=no-ad>Short</p></article></div><div class=ad>{long[:5]}</div>'
+    assert _page_texts(spark, [f"<div><p>Short</p></div>{parts}"]) == [["Short"]]
+    assert _page_texts(spark, [headed, parts]) == [["Head", "Short"], [long]]
+
+
 def test_shards_are_even_and_keep_groups_together(spark):
     docs = spark.range(4000).select(
         F.col("id").alias("doc_id"), (F.col("id") % 900 + 1).alias("size"), (F.col("id") % 900).alias("group")
