@@ -5,7 +5,7 @@ seeds. The two words before a seed are a lexical pattern. Spark scores the graph
 patterns and the identifiers they introduce in rounds: a pattern is as reliable for a kind
 as its identifiers are, and an identifier as its best pattern. Reliable patterns then
 mark identifiers of a similar shape that no fixed format covers, such as a phone number
-without a country code.
+without a country code, and these are marked wherever else they stand.
 """
 
 from __future__ import annotations
@@ -31,12 +31,15 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARKED = re.compile(r"[0-9@]\S*")
+_PART = re.compile(r"\(?[0-9][().0-9/-]*")
+# 19 digits, the most in a card number, with a space after each but the last.
+MAX_LENGTH = 37
 # Shapes that an identifier of a kind can have outside the fixed formats.
 SHAPES = {
     "email": re.compile(r"[\w.%+-]+(?:@|\[at\]|\(at\))[\w.-]+"),
     "ip": re.compile(r"[0-9a-fA-F]{0,4}(?::[0-9a-fA-F]{0,4}){2,7}"),
-    "card": re.compile(r"[0-9](?:-?[0-9]){11,18}"),
-    "phone": re.compile(r"\(?[0-9](?:[().0-9/-]{4,18})[0-9]"),
+    "card": re.compile(r"[0-9](?:[\x20-]?[0-9]){11,18}"),
+    "phone": re.compile(r"\(?[0-9](?:[\x20().0-9/-]{4,18})[0-9]"),
 }
 _SPAN = "struct<kind:int,start:int,end:int>"
 
@@ -97,8 +100,43 @@ def _context(text: str, start: int) -> str:
     return " ".join(w.strip(".,;:!?\"'()[]*#").lower() for w in before)
 
 
+def _spaced_numbers(text: str) -> Iterator[tuple[int, int, int, bool]]:
+    """(kind, start, end, whether it leads) of the numbers that parts with single spaces between them can form.
+
+    Of the numbers in a run of parts, the longest from its start leads: the words before
+    the run introduce it.
+    """
+    runs: list[list[tuple[int, int]]] = []
+    for m in _PART.finditer(text):
+        start, end = m.span()
+        if start and (text[start - 1].isalnum() or text[start - 1] in "+@_") or text[end : end + 1].isalnum():
+            continue
+        if runs and runs[-1][-1][1] + 1 == start and text[start - 1] == " ":
+            runs[-1].append((start, end))
+        else:
+            runs.append([(start, end)])
+    for run in runs:
+        for i in range(len(run) - 1):
+            start = run[i][0]
+            fits = []
+            for j in range(i + 1, len(run)):
+                word = text[start : run[j][1]].rstrip("(./-")
+                if word.count(")") > word.count("("):
+                    word = word.rstrip(")")
+                if len(word) > MAX_LENGTH:
+                    break
+                if len(_digits(word)) >= 7:
+                    fits += [(k, start, start + len(word)) for k in (2, 3) if SHAPES[KINDS[k]].fullmatch(word)]
+            longest = max((end for _, _, end in fits), default=0)
+            yield from ((*f, i == 0 and f[2] == longest) for f in fits)
+
+
 def find_slots(text: str, seeds: list[Span]) -> list[tuple[int, int, int, str, str, bool]]:
-    """(kind, start, end, identifier, context, seed) of the seeds and of similar words beside them."""
+    """(kind, start, end, identifier, context, seed) of the seeds and of similar words beside them.
+
+    Numbers can have spaces inside. One within a longer run has no context of its own, but
+    can be an identifier that is known from elsewhere.
+    """
     slots = [(k, a, b, text[a:b], _context(text, a), True) for k, a, b in seeds]
     covered = sorted((a, b) for _, a, b in seeds)
     place, end = 0, -1
@@ -118,6 +156,12 @@ def find_slots(text: str, seeds: list[Span]) -> list[tuple[int, int, int, str, s
         for kind, name in enumerate(KINDS):
             if SHAPES[name].fullmatch(word):
                 slots.append((kind, start, start + len(word), word, context, False))
+    place = 0
+    for kind, start, end, leads in _spaced_numbers(text):
+        while place < len(covered) and covered[place][1] <= start:
+            place += 1
+        if place == len(covered) or covered[place][0] >= end:
+            slots.append((kind, start, end, text[start:end], _context(text, start) if leads else "", False))
     return slots
 
 
@@ -160,9 +204,11 @@ def reliable_patterns(slots: DataFrame) -> DataFrame:
 
 
 def _found_by_context(scanned: DataFrame) -> DataFrame:
-    """(key, found): spans that only reliable patterns give, for each text that has any."""
+    """(key, found): the spans, in each text that has any, of identifiers that reliable patterns gave away anywhere."""
     slots = scanned.select("key", F.explode("slots").alias("s")).select("key", "s.*")
-    found = slots.where(~F.col("seed")).join(reliable_patterns(slots), ["context", "kind"])
+    others = slots.where(~F.col("seed"))
+    known = others.join(reliable_patterns(slots), ["context", "kind"]).select("kind", "word").distinct()
+    found = others.join(known, ["kind", "word"])
     # One word can fit several kinds; the first listed keeps it.
     spans = found.groupBy("key", "start", "end").agg(F.min("kind").alias("kind"))
     return spans.groupBy("key").agg(F.collect_list(F.struct("kind", "start", "end")).alias("found"))

@@ -189,6 +189,15 @@ def test_contexts_find_identifiers_without_a_fixed_format(spark):
     assert spans == [(12, "555-0199")]
 
 
+def test_identifiers_with_spaces_are_found_and_marked_everywhere(spark):
+    # Made-up numbers.
+    texts = [f"Please call me +1 (017) 555-77{i:02d} now" for i in range(12)]
+    texts += ["so call me (743) 555-3824.", "Ask Kim, (743) 555-3824 12 or 555-3824", "sold (743) 555-3825 of them"]
+    out = {r.doc_id: r.text for r in personal_data.redact_personal_data(_docs(spark, texts)).collect()}
+    assert out[12] == "so call me [PHONE]."
+    assert out[13] == "Ask Kim, [PHONE] 12 or 555-3824" and out[14] == texts[14]
+
+
 def test_forward_recursion_and_counts_equal_all_paths():
     rng = np.random.default_rng(9)
     states, end = hidden_markov.STATES, hidden_markov.END
