@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm import hidden_markov, mixing, packing, page_text, quality, sharding, simhash
+from cardrisk.llm import decontamination, divergence, hidden_markov, mixing, packing, page_text, quality, sharding
+from cardrisk.llm import simhash, whitening
 from cardrisk.llm import personal_data as pii
 from cardrisk.llm.common import read_table, running_total, text_of
 
@@ -97,3 +98,40 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     texts = page_text.extract_pages(pages).select("page_id", "url", "text")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's use of words lies from the other sources of its language."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents").select("text", "lang", "source"))
+
+
+def test_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of the stored test items, and how much of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_test_passages(docs, read_table(spark, data_dir, "benchmark"))
+    word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+    n_hit = F.aggregate("test_words", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return found.select(
+        "doc_id",
+        F.regexp_count(text_of("text"), F.lit(word)).cast("long").alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.size("test_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("test_items", ","), 256).alias("items_sha256"),
+        (F.size("test_items") > 0).alias("contaminated"),
+        F.col("test_spans").alias("spans"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored embeddings as uncorrelated components of unit variance, one row each."""
+    rows = whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    component = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "value")
+    return rows.select("vec_id", "vectors", "deviation", "identity_error", component).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.col("vectors").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "value.whitened",
+        "value.explained",
+        "identity_error",
+    )
