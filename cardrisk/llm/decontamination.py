@@ -34,7 +34,7 @@ PASSAGE_WORDS = 10
 # Words of the test items that one automaton holds.
 ITEM_WORDS = 500_000
 RUNS = "array<struct<start: int, end: int>>"
-FOUND = f"struct<words: {RUNS}, spans: {RUNS}, items: array<string>>"
+FOUND = f"struct<n_words: int, words: {RUNS}, spans: {RUNS}, items: array<string>>"
 
 # Letters A-Z in lower case, a blank for all other ASCII but digits; other bytes stay.
 WORD_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
@@ -49,6 +49,9 @@ def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
 
 
+COLUMNS = ["n_words", "words", "spans", "items"]
+
+
 class PassageFinder:
     """The automaton of some test items' passages."""
 
@@ -69,12 +72,12 @@ class PassageFinder:
         number = len(self.symbols) + 1
         return self.symbols.setdefault(word, chr(number if number < SURROGATES.start else number + len(SURROGATES)))
 
-    def find(self, text: str) -> tuple[list[tuple[int, int]], set[str]]:
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Where passages lie, as (first word, word after the last), and whose they are."""
         runs: list[tuple[int, int]] = []
         items: set[str] = set()
         if not self.empty:
-            symbols = "".join(map(self.symbols.get, words_of(text), repeat(UNKNOWN)))
+            symbols = "".join(map(self.symbols.get, words, repeat(UNKNOWN)))
             for last, (length, ids) in self.automaton.iter(symbols):
                 runs.append((last + 1 - length, last + 1))
                 items |= ids
@@ -102,27 +105,28 @@ def _scanner(items: Broadcast, width: int) -> Callable[..., Column]:
     def scan(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         finder = _finder(items, width)
         for batch in batches:
-            yield pd.DataFrame([_result(finder, *row) for row in zip(*batch)], columns=["words", "spans", "items"])
+            yield pd.DataFrame([_result(finder, *row) for row in zip(*batch)], columns=COLUMNS)
 
     return F.pandas_udf(scan, FOUND)
 
 
 def _result(finder: PassageFinder, text: str, starts: list[int], ends: list[int], known: list[str]) -> tuple:
-    runs, items = finder.find(text)
+    words = words_of(text)
+    runs, items = finder.find(words)
     runs = merge_runs([*zip(starts, ends), *runs])
     if not runs:
-        return [], [], []
+        return len(words), [], [], []
     places = [m.span() for m in WORD.finditer(text)]
-    return runs, [(places[a][0], places[b - 1][1]) for a, b in runs], sorted(items.union(known))
+    return len(words), runs, [(places[a][0], places[b - 1][1]) for a, b in runs], sorted(items.union(known))
 
 
 def find_test_passages(
     docs: DataFrame, items: DataFrame, text: str = "text", item_text: str = "text", item_id: str = "item_id",
     width: int = PASSAGE_WORDS, item_words: int = ITEM_WORDS,
 ) -> DataFrame:
-    """Every document with `test_words`, `test_spans` and `test_items`.
+    """Every document with `n_words`, `test_words`, `test_spans` and `test_items`.
 
-    They are the runs of words (start, end) that lie in passages of test items, the same as
+    `n_words` counts its words. The others are the runs of words (start, end) that lie in passages of test items, the same as
     places in the text (code points), and the ids of these items as sorted text.
     """
     spark = docs.sparkSession
@@ -143,5 +147,5 @@ def find_test_passages(
         packed = packed.withColumn("found", scan("text", *known))
     return unpack_row(
         packed, docs.columns,
-        test_words=F.col("found.words"), test_spans=F.col("found.spans"), test_items=F.col("found.items"),
+        n_words=F.col("found.n_words").cast("long"), test_words=F.col("found.words"), test_spans=F.col("found.spans"), test_items=F.col("found.items"),
     )

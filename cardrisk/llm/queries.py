@@ -109,11 +109,10 @@ def test_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of the stored test items, and how much of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = decontamination.find_test_passages(docs, read_table(spark, data_dir, "benchmark"))
-    word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
     n_hit = F.aggregate("test_words", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
     return found.select(
         "doc_id",
-        F.regexp_count(text_of("text"), F.lit(word)).cast("long").alias("n_words"),
+        "n_words",
         n_hit.alias("n_hit"),
         F.size("test_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("test_items", ","), 256).alias("items_sha256"),
