@@ -4,11 +4,12 @@ Bodies are parsed with Spark's variant type (`try_parse_json`), so the JSON type
 of every field is known without a Python parser: a number and numeric text are
 told apart, a JSON null from an absent key, a truncated body from an object.
 
-Rules (reasons, in this order): malformed_json (not a JSON object; no other
-reason is given), missing_transaction_amount, invalid_transaction_amount (neither
-a number nor numeric text, or negative), missing_product_cd (absent, null or blank),
-missing_card1 (absent, null or not an integer), invalid_threshold (present, not
-null and not a number in [0, 1]). Extra keys are ignored.
+Every numeric field takes a JSON number or text that is a number as a whole, surrounding
+blanks aside. Rules (reasons, in this order): malformed_json (not a JSON object; no other
+reason is given), missing_transaction_amount, invalid_transaction_amount (no finite number,
+or negative), missing_product_cd (absent, null or blank), missing_card1 (absent, null or no
+whole number), invalid_threshold (present, not null and no number in [0, 1]). Extra keys are
+ignored.
 """
 
 from __future__ import annotations
@@ -33,25 +34,26 @@ def _is_number(kind: Column) -> Column:
     return kind.rlike("^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)")
 
 
-def _numeric(v: Column, key: str, kind: Column) -> Column:
-    """A finite number, or numeric text, as double; null otherwise."""
+def _number_text(v: Column, key: str, kind: Column) -> Column:
+    """The digits of a number, or of text that is one as a whole; null for anything else."""
     text = F.trim(F.try_variant_get(v, f"$.{key}", "string"))
-    parsed = _number(v, key, kind)
-    parsed = F.coalesce(parsed, F.when((kind == "STRING") & text.rlike(NUMERIC_TEXT), text.try_cast("double")))
-    return F.when(F.abs(parsed) < float("inf"), parsed)
+    return F.when(_is_number(kind) | ((kind == "STRING") & text.rlike(NUMERIC_TEXT)), text)
 
 
-def _number(v: Column, key: str, kind: Column) -> Column:
-    """A JSON number as double; null for anything else, numeric text included."""
-    return F.when(_is_number(kind), F.try_variant_get(v, f"$.{key}", "double"))
+def _numeric(v: Column, key: str, kind: Column) -> Column:
+    """A finite number as double; null otherwise."""
+    number = F.when(_is_number(kind), F.try_variant_get(v, f"$.{key}", "double"))
+    parsed = F.coalesce(number, _number_text(v, key, kind).try_cast("double"))
+    return F.when(F.abs(parsed) < float("inf"), parsed)
 
 
 def _integer(v: Column, key: str, kind: Column) -> Column:
-    """A JSON integer as bigint, digit by digit; a whole number such as 7.0 counts as one."""
-    number = _number(v, key, kind)
-    whole = (number == F.floor(number)) & (F.abs(number) < float(1 << 53))
-    exact = F.when(kind.rlike("INT$"), F.try_variant_get(v, f"$.{key}", "bigint"))
-    return F.coalesce(exact, F.when(whole, number.try_cast("bigint")))
+    """A whole number as bigint with all its digits (7.0 counts as one); null otherwise."""
+    exact = _number_text(v, key, kind).try_cast("decimal(38,18)")
+    number = _numeric(v, key, kind)
+    # Doubles hold whole numbers exactly below 2^53; decimals also hold those beyond.
+    whole = F.when((number == F.floor(number)) & (F.abs(number) < float(1 << 53)), number.try_cast("bigint"))
+    return F.coalesce(F.when(exact == F.floor(exact), exact.try_cast("bigint")), F.when(exact.isNull(), whole))
 
 
 def _text(v: Column, key: str, kind: Column) -> Column:
@@ -77,7 +79,7 @@ def validate_requests(raw: DataFrame) -> DataFrame:
         "received_at",
         "__v",
         F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("__object"),
-        *[_kind(v, k).alias(f"__k_{k}") for k in ["transaction_amount", "product_cd", "card1", "threshold", *TEXT_FIELDS]],
+        *[_kind(v, k).alias(f"__k_{k}") for k in ["transaction_id", "transaction_amount", "product_cd", "card1", "threshold", *TEXT_FIELDS]],
     )
 
     def k(name: str) -> Column:
@@ -89,11 +91,11 @@ def validate_requests(raw: DataFrame) -> DataFrame:
         "__object",
         k("transaction_amount").alias("__amount_kind"),
         k("threshold").alias("__threshold_kind"),
-        F.try_variant_get(v, "$.transaction_id", "bigint").alias("transaction_id"),
+        _integer(v, "transaction_id", k("transaction_id")).alias("transaction_id"),
         _numeric(v, "transaction_amount", k("transaction_amount")).alias("transaction_amount"),
         _text(v, "product_cd", k("product_cd")).alias("__product"),
         _integer(v, "card1", k("card1")).alias("card1"),
-        _number(v, "threshold", k("threshold")).alias("threshold"),
+        _numeric(v, "threshold", k("threshold")).alias("threshold"),
         *[_text(v, name, k(name)).alias(f"__t_{name}") for name in TEXT_FIELDS],
     )
     amount, threshold = F.col("transaction_amount"), F.col("threshold")

@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.session import run_key
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -51,6 +53,12 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
     return "|".join(sorted(parts))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total length of the files under a path."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def source_key(spark: SparkSession, path: str) -> str:
     """What names a growing source: a folder's path, so that files arriving later belong to it.
 
@@ -81,3 +89,26 @@ def write_table_once(
             writer = writer.partitionBy(*partition_by)
         writer.parquet(done)
     return spark.read.parquet(done)
+
+
+def write_buckets_once(spark: SparkSession, df: DataFrame, base: str, key: str, buckets: int) -> DataFrame:
+    """Write `df` as a table bucketed and sorted by `key` unless a finished copy exists; return it.
+
+    Tables with the same key and number of buckets are joined and grouped by that key without
+    a shuffle. Spark learns of the buckets from its catalog, so a session whose catalog doesn't
+    know the finished copy yet has it entered there. `df` should be partitioned by `key` into
+    as many partitions, so that each bucket is one file.
+    """
+    name = f"cardrisk_buckets_{run_key(base, buckets)}"
+    done = finished_attempt(spark, base)
+    if done is None:
+        done = f"{base.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+        rows = df.write.bucketBy(buckets, key).sortBy(key)
+        rows.mode("errorifexists").option("path", done).format("parquet").saveAsTable(name)
+    elif not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
+            f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{done}'"
+        )
+    return spark.table(name)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardrisk.session import work_path
 from cardrisk.sources.ingest import MissingColumnsError
 from cardrisk.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
-from cardrisk.sources.sinks import exists, finished_attempt, input_signature, write_table_once
+from cardrisk.sources.sinks import exists, finished_attempt, input_signature, stored_bytes, write_buckets_once
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -55,14 +55,24 @@ def require_table_columns(spark: SparkSession, data_dir: str, names: list[str])
         raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
 
 
+# Stored bytes of transactions that one bucket holds.
+BUCKET_BYTES = 128 << 20
+LEAST_BUCKETS = 8
+
+
 def once_per_id(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table once per TransactionID, written once per input."""
-    base = work_path(spark, f"once_per_id/{name}", input_signature(spark, [table_path(data_dir, name)]))
-    if done := finished_attempt(spark, base):
-        return spark.read.schema(SCHEMAS[name]).parquet(done)
-    require_table_columns(spark, data_dir, [name])
-    unique = read_table(spark, data_dir, name).dropDuplicates(["TransactionID"])
-    return write_table_once(spark, unique, base)
+    """A table once per TransactionID, written once per input in buckets of that id.
+
+    All tables get as many buckets as the transactions need, so that they join without a shuffle.
+    """
+    path, transactions_path = table_path(data_dir, name), table_path(data_dir, "transactions")
+    size = stored_bytes(spark, transactions_path) if exists(spark, transactions_path) else 0
+    buckets = max(LEAST_BUCKETS, -(-size // BUCKET_BYTES))
+    base = work_path(spark, f"once_per_id/{name}", input_signature(spark, [path]), buckets)
+    if not finished_attempt(spark, base):
+        require_table_columns(spark, data_dir, [name])
+    dealt = read_table(spark, data_dir, name).repartition(buckets, "TransactionID")
+    return write_buckets_once(spark, dealt.dropDuplicates(["TransactionID"]), base, "TransactionID", buckets)
 
 
 def _columns(df: DataFrame, columns: list[str] | None) -> DataFrame:

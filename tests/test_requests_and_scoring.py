@@ -33,7 +33,7 @@ BODIES = [
     '{"transaction_amount": "12.25", "product_cd": "W", "card1": 6, "threshold": 0.4}',
     '{"transaction_amount": -1, "product_cd": "W", "card1": 6}',
     '{"transaction_amount": "abc", "product_cd": "  ", "card1": null, "threshold": 1.5}',
-    '{"product_cd": "W", "card1": 6, "threshold": "0.3"}',
+    '{"product_cd": "W", "card1": 6, "threshold": "1.3"}',
     '{"transaction_amount": 1, "product_cd": "W"',
     '',
     '[1, 2]',
@@ -217,3 +217,8 @@ def test_event_batches_resume_after_a_partial_append(spark, small_dir, bundle_pa
     assert append_events(spark, events, path, batch_key="b") == 0
     stored = read_events(spark, path)
     assert stored.count() == n == stored.select("event_id").distinct().count()
+
+
+def test_scoring_never_trains(spark, small_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        scoring_jobs.score_and_log(spark, small_dir, str(tmp_path / "nowhere"))

@@ -26,9 +26,14 @@ def test_quoted_csv_text_survives_and_unreadable_values_are_quarantined(spark, t
     ("fields", "reasons"),
     [
         ('"card1": 9007199254740993', []),
-        ('"card1": "123"', ["missing_card1"]),
+        ('"card1": " 123 "', []),
+        ('"card1": "123.0"', []),
+        ('"card1": "12a"', ["missing_card1"]),
+        ('"card1": "1e999"', ["missing_card1"]),
         ('"card1": 1.5', ["missing_card1"]),
-        ('"card1": 5, "threshold": "0.5"', ["invalid_threshold"]),
+        ('"card1": 5, "threshold": "0.5"', []),
+        ('"card1": 5, "threshold": "1.5"', ["invalid_threshold"]),
+        ('"card1": 5, "threshold": true', ["invalid_threshold"]),
         ('"card1": 5, "transaction_amount": "12.5"', []),
         ('"card1": 5, "transaction_amount": "12.5d"', ["invalid_transaction_amount"]),
         ('"card1": 5, "transaction_amount": "Infinity"', ["invalid_transaction_amount"]),
@@ -45,6 +50,18 @@ def test_request_values(spark, fields, reasons):
         assert out[1].card1 == 9007199254740993
 
 
+@pytest.mark.parametrize(
+    ("given", "card"),
+    [("9007199254740993", 9007199254740993), ("9007199254740993.0", 9007199254740993), ("123.0", 123), ("1.5e3", 1500)],
+)
+def test_whole_numbers_keep_all_digits_as_number_and_as_text(spark, given, card):
+    body = '{"product_cd": "W", "transaction_amount": 3, "card1": %s, "transaction_id": %s, "threshold": "0.25"}'
+    rows = [(1, None, "api", body % (given, given)), (2, None, "api", body % (f'"{given}"', f'" {given}"'))]
+    raw = spark.createDataFrame(rows, "request_id long, received_at timestamp, client string, body string")
+    out = validate_requests(raw).collect()
+    assert [(r.card1, r.transaction_id, r.threshold) for r in out] == [(card, card, 0.25)] * 2
+
+
 def test_unreachable_error_limits_are_refused(spark):
     with pytest.raises(ValueError, match="relative_error"):
         approx.approx_customer_count(spark.createDataFrame([("W", 1)], "ProductCD string, card1 long"), 0.001)

@@ -25,7 +25,7 @@ def bundle(spark, small_dir):
 
 
 def test_worklist_holds_each_distinct_doubtful_request_once(spark, small_dir):
-    scored = scoring_jobs.scored_requests(spark, small_dir)
+    scored = scoring_jobs.scored_requests(spark, small_dir, ensure_bundle(spark, small_dir))
     # A low threshold sends many requests to review, some without any signal.
     scored = scored.withColumn("needs_manual_review", F.col("fraud_score") >= 0.2).persist()
     stats = card_statistics(spark, small_dir)
@@ -77,7 +77,7 @@ def test_loads_continue_one_table(spark, small_dir, bundle):
     assert len(after) == valid and before.items() <= after.items()
     assert sum(d.received_count for d in days) == checked.count()
     assert all(d.received_count == d.rejected_count + d.event_count for d in days)
-    review = scoring_jobs.scored_requests(spark, small_dir).where("needs_manual_review").count()
+    review = scoring_jobs.scored_requests(spark, small_dir, ensure_bundle(spark, small_dir)).where("needs_manual_review").count()
     assert sum(d.review_count for d in days) == review
 
 
