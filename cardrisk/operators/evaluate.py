@@ -14,6 +14,8 @@ a second running sum runs within each (model, bucket).
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,6 +117,67 @@ def roc_auc(scored: DataFrame, group_cols: list[str], buckets: int = AUC_BUCKETS
     ))
 
 
+def review_capacity(scored: DataFrame, capacities: list[float], buckets: int = AUC_BUCKETS) -> DataFrame:
+    """Per model and share of rows that can be reviewed: the score to review from, and what it catches.
+
+    `scored` also has `amount`. Equal scores are reviewed together or not at all. The rows with
+    a score or a higher one are counted in two levels, as for the ROC AUC.
+    """
+    fraud = F.col("label") == 1
+    by_score = scored.groupBy("model_name", "score").agg(
+        F.count("*").alias("n"), F.count_if(fraud).alias("fraud"), F.sum(F.when(fraud, F.col("amount"))).alias("money")
+    ).withColumn("bucket", F.floor(F.col("score") * buckets).cast("long"))
+    higher = Window.partitionBy("model_name").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = by_score.groupBy("model_name", "bucket").agg(F.sum("n").alias("own")).select(
+        "model_name", "bucket",
+        F.coalesce(F.sum("own").over(higher), F.lit(0)).alias("above"),
+        F.sum("own").over(Window.partitionBy("model_name")).alias("all"),
+    )
+    within = Window.partitionBy("model_name", "bucket").orderBy(F.desc("score"))
+    reached = by_score.join(per_bucket, ["model_name", "bucket"]).withColumn("reached", F.col("above") + F.sum("n").over(within))
+    shares = [(c, Fraction(str(c))) for c in capacities]
+    fits = [F.col("reached") * s.denominator <= F.col("all") * s.numerator for _, s in shares]
+
+    def caught(ok: Column, capacity: float) -> Column:
+        return F.struct(
+            F.lit(float(capacity)).alias("capacity"),
+            F.min(F.when(ok, F.col("score"))).alias("cut_score"),
+            F.coalesce(F.sum(F.when(ok, F.col("n"))), F.lit(0)).alias("reviewed_count"),
+            F.coalesce(F.sum(F.when(ok, F.col("fraud"))), F.lit(0)).alias("fraud_caught_count"),
+            F.coalesce(F.sum(F.when(ok, F.col("money"))), F.lit(0.0)).alias("fraud_caught_amount"),
+        )
+
+    rows = reached.groupBy("model_name").agg(
+        F.sum("fraud").alias("fraud"), F.array(*[caught(ok, c) for ok, (c, _) in zip(fits, shares)]).alias("plans")
+    ).select("model_name", "fraud", F.explode("plans").alias("p"))
+    return rows.select(
+        "model_name", "p.capacity", "p.cut_score", "p.reviewed_count", "p.fraud_caught_count",
+        pct_half_up("p.fraud_caught_count", "fraud").alias("fraud_caught_pct"),
+        "p.fraud_caught_amount",
+    )
+
+
+def release_check(old: DataFrame, new: DataFrame, threshold: float) -> DataFrame:
+    """Transactions, fraud and money behind each change of label from an earlier model to a new one.
+
+    `old` has (model_name, TransactionID, score), `new` (TransactionID, score, isFraud, amount).
+    Every earlier model that scored some of the same transactions gets all nine pairs of labels.
+    """
+    t = F.lit(float(threshold))
+    both = old.select("model_name", "TransactionID", risk_label(F.col("score"), t).alias("old_label")).join(
+        new.select("TransactionID", risk_label(F.col("score"), t).alias("new_label"), "isFraud", "amount"), "TransactionID"
+    )
+    found = both.groupBy("model_name", "old_label", "new_label").agg(
+        F.count("*").alias("tx_count"), F.count_if(F.col("isFraud") == 1).alias("fraud_tx_count"),
+        F.sum("amount").alias("total_amount"),
+    )
+    labels = F.array(*[F.lit(x) for x in ("low", "medium", "high")])
+    pairs = found.select("model_name").distinct().select("model_name", F.explode(labels).alias("old_label"))
+    pairs = pairs.select("model_name", "old_label", F.explode(labels).alias("new_label"))
+    filled = pairs.join(found, ["model_name", "old_label", "new_label"], "left")
+    return filled.na.fill(0, ["tx_count", "fraud_tx_count"]).na.fill(0.0, ["total_amount"])
+
+
 def _auc_from_sums(df: DataFrame) -> DataFrame:
     p, n = F.col("positives"), F.col("negatives")
     auc = F.when((p > 0) & (n > 0), F.col("__u") / (p.cast("double") * n.cast("double")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardrisk.operators import evaluate
 from cardrisk.sources.tables import read_model_scores, transactions
@@ -37,6 +38,16 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.roc_auc(validation_scores(spark, data_dir), ["model_name"])
 
 
+def review_capacity_plan(
+    spark: SparkSession, data_dir: str, capacities: tuple[float, ...] = (0.01, 0.02, 0.05, 0.1)
+) -> DataFrame:
+    """For each share of payments that can be reviewed: the score to review from, and what it catches."""
+    tx = transactions(spark, data_dir, ["isFraud", "TransactionAmt"])
+    scored = evaluate.labelled_scores(read_model_scores(spark, data_dir), tx)
+    amounts = tx.select("TransactionID", F.col("TransactionAmt").alias("amount"))
+    return evaluate.review_capacity(scored.join(amounts, "TransactionID"), list(capacities))
+
+
 def classification_report(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Per-class and averaged precision, recall, F1, support per model."""
     return evaluate.classification_report(validation_scores(spark, data_dir), threshold)
@@ -191,3 +202,19 @@ SELECT TransactionID, model_name, fraud_score, CAST(0.7 AS DOUBLE) AS threshold_
        fraud_score >= 0.7 AS needs_manual_review
 FROM m
 """
+
+REVIEW_CAPACITY_PLAN_SQL = """
+WITH t AS (SELECT DISTINCT TransactionID, isFraud, TransactionAmt FROM transactions),
+s AS (SELECT DISTINCT TransactionID, model_name, fraud_score FROM model_scores WHERE fraud_score IS NOT NULL),
+v AS (SELECT *, COUNT(*) OVER (PARTITION BY model_name ORDER BY fraud_score DESC) AS reached,
+             COUNT(*) OVER (PARTITION BY model_name) AS n FROM s JOIN t USING (TransactionID)),
+c AS (SELECT model_name, capacity, SUM(isFraud) AS fraud, MIN(fraud_score) FILTER (reached <= capacity * n) AS cut_score,
+             COUNT(*) FILTER (reached <= capacity * n) AS reviewed_count,
+             COUNT(*) FILTER (reached <= capacity * n AND isFraud = 1) AS fraud_caught_count,
+             COALESCE(SUM(TransactionAmt) FILTER (reached <= capacity * n AND isFraud = 1), 0.0) AS fraud_caught_amount
+      FROM v, (VALUES (0.01), (0.02), (0.05), (0.1)) AS k(capacity) GROUP BY 1, 2)
+SELECT model_name, CAST(capacity AS DOUBLE) AS capacity, cut_score, reviewed_count, fraud_caught_count,
+       CASE WHEN fraud > 0 THEN ((20000 * fraud_caught_count + fraud) // (2 * fraud)) / 100.0 END AS fraud_caught_pct,
+       fraud_caught_amount
+FROM c
+"""

@@ -15,7 +15,7 @@ from cardrisk.operators.features import COUNT_FEATURE, FAST_REPEAT_FEATURE, SERV
 from cardrisk.plans.features import STUDY_COLUMNS, split_transactions, train_card_statistics
 from cardrisk.session import run_key, work_path
 from cardrisk.sources.sinks import finished_attempt, input_signature, write_table_once
-from cardrisk.sources.tables import table_path, transactions
+from cardrisk.sources.tables import read_model_scores, table_path, transactions
 
 DEFAULT_SEED = 42
 DECISION_THRESHOLD = 0.7
@@ -209,6 +209,19 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_release_check(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """Which decisions change, and what fraud lies behind them, if the served model replaces an earlier one.
+
+    Both are compared on the served model's validation rows, which it didn't train on.
+    """
+    bundle = models.load_bundle(spark, ensure_bundle(spark, data_dir))
+    new = models.validation_scores(bundle.model, feature_table(spark, data_dir)).withColumnRenamed("fraud_score", "score")
+    tx = transactions(spark, data_dir, ["isFraud", "TransactionAmt"])
+    old = evaluate.labelled_scores(read_model_scores(spark, data_dir), tx)
+    amounts = tx.select("TransactionID", F.col("TransactionAmt").alias("amount"))
+    return evaluate.release_check(old, new.join(amounts, "TransactionID"), threshold)
+
+
 def time_backtest(spark: SparkSession, data_dir: str, periods: int = 6) -> DataFrame:
     """How the served model would have done in use: each period scored by a model of its past.
 
