@@ -22,11 +22,14 @@ class MissingColumnsError(ValueError):
     """An input file lacks columns the job requires."""
 
 
-def read_raw(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
-    """Read CSV (header, all text) or Parquet as stored."""
+def read_raw(spark: SparkSession, path: str, fmt: str | None = None, multi_line: bool = False) -> DataFrame:
+    """Read CSV (header, all text) or Parquet as stored.
+
+    With `multi_line`, CSV values may hold line breaks; a file then can't be split over tasks.
+    """
     fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
+        return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path, multiLine=multi_line)
     return spark.read.parquet(path)
 
 

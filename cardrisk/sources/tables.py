@@ -112,10 +112,14 @@ def candidate_columns(df: DataFrame, candidates: list[str] | None = None) -> Dat
     return df.select(*[c for c in wanted if c in df.columns])
 
 
-def resolve_dataset(spark: SparkSession, base: str, names: list[str] | None = None) -> str | None:
-    """`<base>/raw` when it holds every table, else `base` when it does, else None."""
-    names = names or ["transactions", "identity"]
+def resolve_folder(spark: SparkSession, base: str, files: list[str]) -> str | None:
+    """`<base>/raw` when it holds every file, else `base` when it does, else None."""
     for folder in (f"{base.rstrip('/')}/raw", base.rstrip("/")):
-        if all(exists(spark, table_path(folder, n)) for n in names):
+        if all(exists(spark, f"{folder}/{name}") for name in files):
             return folder
     return None
+
+
+def resolve_dataset(spark: SparkSession, base: str, names: list[str] | None = None) -> str | None:
+    """The folder, `<base>/raw` or `base`, that holds every stored table."""
+    return resolve_folder(spark, base, [f"{name}.parquet" for name in names or ["transactions", "identity"]])
