@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.operators import backtest, evaluate, features, models
+from cardrisk.operators import backtest, evaluate, features, models, weighted_forest
 from cardrisk.operators.features import COUNT_FEATURE, FAST_REPEAT_FEATURE, SERVING_FEATURES
 from cardrisk.plans.features import STUDY_COLUMNS, split_transactions, train_card_statistics
 from cardrisk.session import run_key, work_path
@@ -19,6 +19,7 @@ from cardrisk.sources.tables import read_model_scores, table_path, transactions
 
 DEFAULT_SEED = 42
 DECISION_THRESHOLD = 0.7
+AMOUNT_FEATURE = "feat_amount_log1p"
 
 
 def _signature(spark: SparkSession, data_dir: str) -> str:
@@ -209,6 +210,46 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weighted_forest_nodes(spark: SparkSession, data_dir: str, weighting: str) -> DataFrame:
+    """The stored forest with class weights counted per tree or over all training rows."""
+    base = work_path(spark, "weighted_forest", _signature(spark, data_dir), weighting, sorted(FOREST_PARAMS.items()))
+    if not finished_attempt(spark, base):
+        train = features.train_rows(feature_table(spark, data_dir))
+        edges = weighted_forest.amount_edges(train, AMOUNT_FEATURE)
+        counts = weighted_forest.count_cells(
+            train, weighted_forest.binned(train, SERVING_FEATURES, AMOUNT_FEATURE, edges), "isFraud"
+        )
+        settings = weighted_forest.ForestSettings(**FOREST_PARAMS)
+        nodes = weighted_forest.grow_forest(spark, counts, weighting, settings)
+        return write_table_once(spark, nodes.withColumn("edges", F.array(*[F.lit(e) for e in edges])), base)
+    return spark.read.parquet(finished_attempt(spark, base))
+
+
+def weighted_forest_scores(frame: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of a feature frame with the score that a stored forest gives them."""
+    edges = nodes.select("edges").first()["edges"]
+    columns = weighted_forest.binned(frame, SERVING_FEATURES, AMOUNT_FEATURE, edges)
+    score = weighted_forest.forest_score(nodes.drop("edges"), columns, FOREST_PARAMS["max_depth"])
+    return frame.withColumn("fraud_score", score)
+
+
+def compare_forest_weighting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation metrics of two forests that differ only in what their class weights are counted on."""
+    validation = feature_table(spark, data_dir).where("split = 'validation'")
+    scored = [
+        _scored(kind, weighted_forest_scores(validation, weighted_forest_nodes(spark, data_dir, kind)))
+        for kind in (weighted_forest.PER_TREE, weighted_forest.OVERALL)
+    ]
+    base = work_path(spark, "weighted_forest_scores", _signature(spark, data_dir), sorted(FOREST_PARAMS.items()))
+    both = write_table_once(spark, scored[0].unionByName(scored[1]), base)
+    review = both.groupBy("model_name").agg(
+        (100 * F.count_if(F.col("score") >= DECISION_THRESHOLD) / F.count("*")).alias("manual_review_rate_pct")
+    )
+    return _metrics_at(both, DECISION_THRESHOLD).join(review, "model_name").select(
+        F.col("model_name").alias("weighting"), "precision", "recall", "f1", "roc_auc", "manual_review_rate_pct"
+    )
+
+
 def model_release_check(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Which decisions change, and what fraud lies behind them, if the served model replaces an earlier one.
 
