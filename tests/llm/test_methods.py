@@ -138,6 +138,23 @@ def test_mix_serves_every_block_once_until_sources_run_out(spark):
     assert all(abs(order[:n].count("a") - n / 2) <= 10 for n in range(0, 400, 10))
 
 
+def test_a_thousand_sources_keep_to_their_shares(spark):
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.format_string("s%d", F.col("id") % 1000).alias("source"), F.lit(50).alias("size")
+    )
+    weights = mixing.smoothed_weights(docs, F.col("size"))
+    assert len(weights) == 101 and weights[None] == 900
+    mixed = mixing.mix_sources(docs, weights, F.col("size"), ["doc_id"], block_size=100)
+    slots = mixed.groupBy("source", "mix_slot").count().collect()
+    assert sorted(r.mix_slot for r in slots) == list(range(15_000)) and {r["count"] for r in slots} == {2}
+    own: dict[str, list[int]] = {}
+    for r in sorted(slots, key=lambda r: r.mix_slot):
+        own.setdefault(r.source, []).append(r.mix_slot)
+    # Weights are whole parts of a thousand, so a share can be off by a few per cent.
+    assert max(abs(n - slot / 1000) for places in own.values() for n, slot in enumerate(places)) < 1.6
+    assert max(places[0] for places in own.values()) < 1250
+
+
 def test_first_fit_decreasing_equals_the_plain_search():
     rng = random.Random(7)
     lengths = [rng.randint(1, 100) for _ in range(300)]
