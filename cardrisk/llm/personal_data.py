@@ -3,9 +3,11 @@
 E-mail addresses, IP addresses, card and phone numbers in their usual formats are the
 seeds. The two words before a seed are a lexical pattern. Spark scores the graph of
 patterns and the identifiers they introduce in rounds: a pattern is as reliable for a kind
-as its identifiers are, and an identifier as its best pattern. Reliable patterns then
-mark identifiers of a similar shape that no fixed format covers, such as a phone number
-without a country code, and these are marked wherever else they stand.
+as its identifiers are, and an identifier as its best pattern. Identifiers that reliable
+patterns give away count as seeds in the next round, so they lead to further patterns. In the
+end reliable patterns mark identifiers of a similar shape that no fixed format covers, such as
+a phone number without a country code. Those that mostly stand after such patterns are marked
+wherever else they stand. Dates and spans of years are no phone numbers.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from cardrisk.llm.common import checkpointed, pack_row, text_of, unpack_row
 
 KINDS = ["email", "ip", "card", "phone"]
-ROUNDS = 3
+ROUNDS = 5
 # Seeds of one kind that a pattern must have introduced, and how reliable it must be.
 MIN_SEEDS = 5
 MIN_RELIABILITY = 0.8
@@ -34,12 +36,14 @@ _MARKED = re.compile(r"[0-9@]\S*")
 _PART = re.compile(r"\(?[0-9][().0-9/-]*")
 # 19 digits, the most in a card number, with a space after each but the last.
 MAX_LENGTH = 37
+_YEAR = r"(?:1[5-9]|20)[0-9]{2}"
+_DATE = rf"{_YEAR}[./-][0-9]{{1,2}}[./-][0-9]{{1,2}}|[0-9]{{1,2}}[./-][0-9]{{1,2}}[./-]{_YEAR}|{_YEAR}\x20?[/-]\x20?{_YEAR}"
 # Shapes that an identifier of a kind can have outside the fixed formats.
 SHAPES = {
     "email": re.compile(r"[\w.%+-]+(?:@|\[at\]|\(at\))[\w.-]+"),
     "ip": re.compile(r"[0-9a-fA-F]{0,4}(?::[0-9a-fA-F]{0,4}){2,7}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9]){11,18}"),
-    "phone": re.compile(r"\(?[0-9](?:[\x20().0-9/-]{4,18})[0-9]"),
+    "phone": re.compile(rf"(?!(?:{_DATE})\Z)\(?[0-9](?:[\x20().0-9/-]{{4,18}})[0-9]"),
 }
 _SPAN = "struct<kind:int,start:int,end:int>"
 
@@ -190,7 +194,7 @@ def reliable_patterns(slots: DataFrame) -> DataFrame:
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
         sums = scored.groupBy("context", "kind").agg(
-            F.sum("score").alias("sum"), F.sum(F.col("seed").cast("int")).alias("seeds")
+            F.sum("score").alias("sum"), F.count_if(F.col("score") >= MIN_RELIABILITY).alias("seeds")
         )
         patterns = sums.join(all_words, "context").select(
             "context", "kind", "seeds", (F.col("sum") / F.col("words")).alias("reliability")
@@ -207,8 +211,11 @@ def _found_by_context(scanned: DataFrame) -> DataFrame:
     """(key, found): the spans, in each text that has any, of identifiers that reliable patterns gave away anywhere."""
     slots = scanned.select("key", F.explode("slots").alias("s")).select("key", "s.*")
     others = slots.where(~F.col("seed"))
-    known = others.join(reliable_patterns(slots), ["context", "kind"]).select("kind", "word").distinct()
-    found = others.join(known, ["kind", "word"])
+    patterns = reliable_patterns(slots).withColumn("introduced", F.lit(True))
+    others = others.join(patterns, ["context", "kind"], "left")
+    known = others.groupBy("kind", "word").agg(F.count("*").alias("all"), F.count("introduced").alias("given_away"))
+    known = known.where("given_away > 0").select("kind", "word", F.expr("2 * given_away >= all").alias("everywhere"))
+    found = others.join(known, ["kind", "word"]).where("everywhere OR introduced")
     # One word can fit several kinds; the first listed keeps it.
     spans = found.groupBy("key", "start", "end").agg(F.min("kind").alias("kind"))
     return spans.groupBy("key").agg(F.collect_list(F.struct("kind", "start", "end")).alias("found"))

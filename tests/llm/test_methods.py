@@ -215,6 +215,25 @@ def test_identifiers_with_spaces_are_found_and_marked_everywhere(spark):
     assert out[13] == "Ask Kim, [PHONE] 12 or 555-3824" and out[14] == texts[14]
 
 
+def test_found_identifiers_lead_to_further_patterns(spark):
+    # Made-up numbers: "desk line" introduces none in a fixed format.
+    texts = [f"Please call me +1 (017) 555-77{i:02d} now" for i in range(12)]
+    texts += [f"so call me 555-01{i:02d} then" for i in range(7)] + [f"her desk line 555-01{i:02d} is busy" for i in range(7)]
+    texts += ["his desk line 555-0188 is free", "we sold 555-0200 pieces"]
+    out = {r.doc_id: r.text for r in personal_data.redact_personal_data(_docs(spark, texts)).collect()}
+    assert out[26] == "his desk line [PHONE] is free" and out[27] == texts[27]
+
+
+def test_dates_and_common_numbers_stay(spark):
+    # Made-up numbers; the last one is mostly no phone number.
+    texts = [f"Please call me +1 (017) 555-77{i:02d} now" for i in range(12)]
+    texts += ["call me 2024-01-15", "call me 15.01.2024 or later", "call me 1999-2004", "due on 2024-01-15", "call me 100-2000"]
+    texts += ["range 100-2000"] * 4
+    out = {r.doc_id: r.text for r in personal_data.redact_personal_data(_docs(spark, texts)).collect()}
+    assert [out[i] for i in range(12, 16)] == texts[12:16]
+    assert out[16] == "call me [PHONE]" and out[17] == texts[17]
+
+
 def test_forward_recursion_and_counts_equal_all_paths():
     rng = np.random.default_rng(9)
     states, end = hidden_markov.STATES, hidden_markov.END
