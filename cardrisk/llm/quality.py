@@ -13,7 +13,8 @@ from cardrisk.llm.common import WORD_CHAR, let, pack_row, text_of, unpack_row, w
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
-# Common function words of English, German, French and Spanish.
+# Common function words of these languages: English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ["en", "de", "fr", "es"]
 STOP_WORDS = [
     "the", "and", "of", "to", "in", "that", "is", "was", "for", "it", "with", "on", "are", "be",
     "der", "die", "das", "und", "ist", "den", "von", "mit", "ein", "eine", "zu", "für", "nicht", "auf",
@@ -121,19 +122,29 @@ def failed_rules(counts: Column, rules: list[Rule]) -> Column:
     return F.array_compact(F.array(*[broken(r) for r in rules]))
 
 
-def judge_documents(docs: DataFrame, text: str = "text", rules: list[Rule] | None = None) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, text: str = "text", rules: list[Rule] | None = None, lang: str | None = None
+) -> DataFrame:
     """The documents with their counts, `failed_rules` and `kept` (no rule failed).
 
     Counts: n_words, word_chars, n_symbols, n_dup_lines (lines with a word that equal an
     earlier line), n_repeat_words (words inside eight-word windows that occur again) and
     n_stop_words. A missing text counts as an empty one, which has no words and so fails
     the least length. No row is dropped and no other column changes.
+
+    With a column `lang` of language codes, the share of stop words only counts against texts
+    in a language whose stop words are listed.
     """
-    packed = pack_row(docs, counts=_counts(text_of(text)))
+    code = F.lit(None) if lang is None else F.lower(lang)
+    packed = pack_row(docs, counts=_counts(text_of(text)), lang=code.cast("string"))
     packed = packed.withColumn(
         # Bound once, so that a filter on the verdict doesn't count anew for every rule.
         "failed", let(F.col("counts"), lambda c: failed_rules(c, RULES if rules is None else rules))
     )
+    if lang is not None:
+        listed = F.col("lang").isin(STOP_WORD_LANGUAGES)
+        others = F.array_remove("failed", "stop_word_ratio")
+        packed = packed.withColumn("failed", F.when(listed, F.col("failed")).otherwise(others))
     c = F.col("counts")
     names = ["n_words", "word_chars", "n_symbols", "n_repeat_words", "n_stop_words"]
     return unpack_row(

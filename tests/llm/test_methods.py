@@ -112,6 +112,13 @@ def test_repeated_windows_and_lines(spark):
         assert r.n_symbols == sum(c in "#*$%&|<>" for c in r.text) and r.word_chars == sum(map(len, words))
 
 
+def test_texts_in_other_languages_need_no_listed_stop_words(spark):
+    text = "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны" * 2
+    rows = [(1, text, "ru"), (2, text, "en"), (3, text, None)]
+    out = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), lang="lang")
+    assert {r.doc_id: r.kept for r in out.collect()} == {1: True, 2: False, 3: True}
+
+
 def test_pfair_keeps_every_source_within_one_block():
     rng = random.Random(6)
     for _ in range(30):
