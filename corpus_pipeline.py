@@ -18,7 +18,7 @@ from cardrisk.llm.common import checkpoint_folder, read_table, remove_folder
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
-    return quality.judge_documents(docs).where("kept").select(*docs.columns)
+    return quality.judge_documents(docs, lang="lang").where("kept").select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
