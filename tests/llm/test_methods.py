@@ -113,7 +113,8 @@ def test_repeated_windows_and_lines(spark):
 
 
 def test_texts_in_other_languages_need_no_listed_stop_words(spark):
-    text = "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны" * 2
+    text = "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью"
+    text += " и должны поступать в отношении друг друга в духе братства."
     rows = [(1, text, "ru"), (2, text, "en"), (3, text, None)]
     out = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), lang="lang")
     assert {r.doc_id: r.kept for r in out.collect()} == {1: True, 2: False, 3: True}
