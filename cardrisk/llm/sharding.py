@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cardrisk.llm.common import checkpointed, pack_row, unpack_row
@@ -13,13 +14,8 @@ from cardrisk.llm.common import checkpointed, pack_row, unpack_row
 STEP_BITS = 14
 KEY_BITS = 56
 TIE_BITS = 28
-
-
-class Split(NamedTuple):
-    """A node of the tree: rows whose key along `dimension` is at most `key` go left."""
-
-    dimension: int
-    key: int
+# The most rows that one task sorts.
+LOCAL_ROWS = 1 << 16
 
 
 def _keys(dimensions: list[Column], tie: Column) -> list[Column]:
@@ -33,107 +29,124 @@ def _keys(dimensions: list[Column], tie: Column) -> list[Column]:
     return keys
 
 
-def _widest(rows: DataFrame, n_dimensions: int) -> dict[int, int]:
-    """For every leaf, the dimension along which its rows spread furthest."""
-    spans = [(F.max(f"k{d}") - F.min(f"k{d}")).alias(f"k{d}") for d in range(n_dimensions)]
-    found = rows.groupBy("leaf").agg(*spans).collect()
-    return {r.leaf: max(range(n_dimensions), key=lambda d: (r[f"k{d}"], -d)) for r in found}
-
-
-def _by_leaf(values: dict[int, Column]) -> Column:
-    """The column that belongs to the row's leaf."""
-    chosen = F.lit(None)
-    for leaf, value in values.items():
-        chosen = F.when(F.col("leaf") == leaf, value).otherwise(chosen)
-    return chosen
+def _widest(rows: DataFrame, n_dimensions: int) -> DataFrame:
+    """(leaf, dimension, wanted) for every leaf: where its rows spread furthest, and the weight of its left part."""
+    spans = [
+        F.struct((F.max(F.col("keys")[d]) - F.min(F.col("keys")[d])).alias("span"), F.lit(-d).alias("d"))
+        for d in range(n_dimensions)
+    ]
+    found = rows.groupBy("leaf", "parts").agg(F.array_max(F.array(*spans)).alias("widest"), F.sum("weight").alias("w"))
+    share = F.expr("(parts + 1) div 2") / F.col("parts")
+    return found.select("leaf", (-F.col("widest.d")).alias("dimension"), (F.col("w") * share).alias("wanted"))
 
 
-def _weighted_cuts(rows: DataFrame, shares: dict[int, float], dimension: dict[int, int]) -> dict[int, int]:
-    """For every leaf, the key up to which its rows hold the wanted share of its weight.
+def _weighted_cuts(rows: DataFrame, n_dimensions: int) -> DataFrame:
+    """(leaf, dimension, cut): the key up to which a leaf's rows hold the wanted share of its weight.
 
     Each pass sums weights by the next digits of the key, for all leaves at once, and goes
-    on inside the digit group that holds the cut. What reaches the driver is at most two to
-    the power `STEP_BITS` sums per leaf, whatever the number of rows.
+    on inside the digit group that holds the cut: at most two to the power `STEP_BITS` sums
+    per leaf, whatever the number of rows.
     """
-    keyed = rows.withColumn("key", _by_leaf({leaf: F.col(f"k{d}") for leaf, d in dimension.items()}))
-    prefix = dict.fromkeys(shares, 0)
-    wanted: dict[int, float] = {}
+    cuts = _widest(rows, n_dimensions).withColumn("cut", F.lit(0).cast("long"))
+    key = F.get("keys", F.col("dimension"))
     for shift in range(KEY_BITS - STEP_BITS, -1, -STEP_BITS):
-        inside = _by_leaf({leaf: F.lit(p) for leaf, p in prefix.items()})
-        group = F.shiftright("key", shift)
-        near = keyed.where(F.shiftright("key", shift + STEP_BITS) == inside)
-        sums = near.groupBy("leaf", group.alias("group")).agg(F.sum("weight").alias("w")).collect()
-        for leaf, share in shares.items():
-            own = sorted((r.group, r.w) for r in sums if r.leaf == leaf)
-            left = wanted.setdefault(leaf, share * sum(w for _, w in own))
-            for place, (value, w) in enumerate(own):
-                # The last digits decide by the nearer side; before, by the group that is crossed.
-                if place == len(own) - 1 or (left < w if shift else left < w / 2):
-                    break
-                left -= w
-            prefix[leaf], wanted[leaf] = value, left
-            if not shift and left < own[place][1] / 2:
-                prefix[leaf] = value - 1
-    return prefix
-
-
-def kd_tree(rows: DataFrame, n_dimensions: int, shards: int) -> dict[int, tuple[int, Split]]:
-    """Splits by leaf number, in the order they apply, as (number of the new leaf, split).
-
-    `rows` has `k0`, `k1`, ... and `weight`. A leaf that is to become several shards is cut
-    in two parts of weights in proportion to the shards each will become.
+        # One row per leaf, so at most as many as there are shards.
+        near = rows.join(F.broadcast(cuts), "leaf").where(F.shiftright(key, shift + STEP_BITS) == F.col("cut"))
+        sums = near.groupBy("leaf", "dimension", "wanted", F.shiftright(key, shift).alias("digits"))
+        sums = sums.agg(F.sum("weight").alias("w"))
+        before = F.sum("w").over(W.partitionBy("leaf").orderBy("digits")) - F.col("w")
+        sums = sums.withColumn("rest", F.col("wanted") - before)
+        # The last digits decide by the nearer side; before, by the group that is crossed.
+        crossed = F.col("rest") < (F.col("w") if shift else F.col("w") / 2)
+        group = F.struct("digits", "rest", crossed.alias("crossed"))
+        first = F.min(F.when(crossed, group))
+        sums = sums.groupBy("leaf", "dimension").agg(F.coalesce(first, F.max(group)).alias("at"))
+        digits = F.col("at.digits") if shift else F.col("at.digits") - F.col("at.crossed").cast("long")
+        cuts = sums.select("leaf", "dimension", F.col("at.rest").alias("wanted"), digits.alias("cut"))
+    return cuts.drop("wanted")
+
+
+def _descend(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The rows one level further down the tree; `parts` is how many shards a row's leaf will become."""
+    others = [c for c in rows.columns if c not in ("leaf", "parts")]
+    lower = F.expr("(parts + 1) div 2").cast("int")
+    right = F.coalesce(F.get("keys", F.col("dimension")) > F.col("cut"), F.lit(False))
+    parts = F.when(F.col("cut").isNull(), F.col("parts")).when(right, F.col("parts") - lower).otherwise(lower)
+    joined = rows.join(F.broadcast(cuts), "leaf", "left")
+    return joined.select(*others, (F.col("leaf") + F.when(right, lower).otherwise(0)).alias("leaf"), parts.alias("parts"))
+
+
+def _subtree(rows: pd.DataFrame) -> pd.DataFrame:
+    """All cuts below one leaf, found by sorting its rows: (level, leaf, dimension, cut)."""
+    keys, weight = np.vstack(rows["keys"]), rows["weight"].to_numpy()
+    cuts = []
+    due = [(0, int(rows["leaf"].iloc[0]), int(rows["parts"].iloc[0]), np.arange(len(rows)))]
+    while due:
+        level, leaf, parts, inside = due.pop()
+        if parts == 1 or not len(inside):
+            continue
+        dimension = int(np.argmax(np.ptp(keys[inside], axis=0)))
+        own, lower = keys[inside, dimension], (parts + 1) // 2
+        values, place = np.unique(own, return_inverse=True)
+        w = np.bincount(place, weight[inside])
+        # The first value that lies more to the right of the wanted weight than to its left.
+        past = w.sum() * (lower / parts) - (np.cumsum(w) - w) < w / 2
+        cut = int(values[np.argmax(past)]) - 1 if past.any() else int(values[-1])
+        cuts.append((level, leaf, dimension, cut))
+        due.append((level + 1, leaf, lower, inside[own <= cut]))
+        due.append((level + 1, leaf + lower, parts - lower, inside[own > cut]))
+    return pd.DataFrame(cuts, columns=["level", "leaf", "dimension", "cut"])
+
+
+def kd_tree(rows: DataFrame, shards: int, n_dimensions: int, local_rows: int = LOCAL_ROWS) -> list[DataFrame]:
+    """The tree's levels from the root down, each a stored table (leaf, dimension, cut).
+
+    `rows` has `keys`, an array with one key per dimension, and `weight`. Those of a leaf
+    whose key is at most `cut` stay in it, the others go to a new leaf. The two parts' weights
+    are in proportion to the shards that each will become. Leaves of more than `local_rows`
+    rows are cut by distributed sums; a smaller one gets its whole subtree in one task.
     """
-    splits: list[dict[int, tuple[int, Split]]] = []
-    due = {0: shards}
-    rows = checkpointed(rows.withColumn("leaf", F.lit(0)))
-    while any(n > 1 for n in due.values()):
-        open_leaves = {leaf: n for leaf, n in due.items() if n > 1}
-        level_rows = rows.where(F.col("leaf").isin(list(open_leaves)))
-        dimension = _widest(level_rows, n_dimensions)
-        shares = {leaf: ((n + 1) // 2) / n for leaf, n in open_leaves.items() if leaf in dimension}
-        if not shares:
+    levels = []
+    rows = checkpointed(rows.withColumns({"leaf": F.lit(0), "parts": F.lit(shards)}))
+    while True:
+        unfinished = rows.where("parts > 1")
+        large = checkpointed(unfinished.groupBy("leaf").count().where(F.col("count") > local_rows).select("leaf"))
+        if large.isEmpty():
             break
-        cuts = _weighted_cuts(level_rows, shares, dimension)
-        level = {}
-        for leaf in shares:
-            n = due[leaf]
-            level[leaf] = (leaf + (n + 1) // 2, Split(dimension[leaf], cuts[leaf]))
-            due[leaf], due[leaf + (n + 1) // 2] = (n + 1) // 2, n // 2
-        for leaf in set(open_leaves) - set(shares):
-            due[leaf] = 1
-        splits.append(level)
-        rows = rows.withColumn("leaf", _descend(level, [F.col(f"k{d}") for d in range(n_dimensions)]))
-    return splits
-
-
-def _descend(level: dict[int, tuple[int, Split]], keys: list[Column]) -> Column:
-    moves = {
-        leaf: F.when(keys[split.dimension] > split.key, F.lit(right)).otherwise(F.lit(leaf))
-        for leaf, (right, split) in level.items()
-    }
-    return F.coalesce(_by_leaf(moves), F.col("leaf"))
+        levels.append(checkpointed(_weighted_cuts(unfinished.join(F.broadcast(large), "leaf"), n_dimensions)))
+        rows = checkpointed(_descend(rows, levels[-1]))
+    below = unfinished.groupBy("leaf").applyInPandas(_subtree, "level int, leaf int, dimension int, cut long")
+    below = checkpointed(below)
+    depth = below.agg(F.max("level")).first()[0]
+    return levels + [below.where(F.col("level") == n).drop("level") for n in range(0 if depth is None else depth + 1)]
 
 
 def shard_documents(
-    docs: DataFrame, size: Column, dimensions: list[Column], group: Column, shards: int
+    docs: DataFrame,
+    size: Column,
+    dimensions: list[Column],
+    group: Column,
+    shards: int,
+    local_rows: int = LOCAL_ROWS,
 ) -> DataFrame:
     """The documents with `shard`, 0 to `shards` - 1, in shards of nearly equal total `size`.
 
     A k-d tree cuts the documents at weighted medians, each time along the dimension of
     widest spread on a log scale, so that a shard holds documents of like metadata. Rows of
     one `group` lie in one shard if the dimensions depend on the group alone; a hash of the
-    group decides between equal values. Missing and negative values count as 0.
+    group decides between equal values. Missing and negative values count as 0. The tree is
+    a table with a row per shard, so there can be many thousands of them.
     """
-    keys = _keys(dimensions, group)
-    names = {f"k{d}": k for d, k in enumerate(keys)}
-    tree = kd_tree(docs.select(*[k.alias(n) for n, k in names.items()], size.alias("weight")), len(keys), shards)
-    packed = pack_row(docs, leaf=F.lit(0), **names)
-    for level in tree:
-        packed = packed.withColumn("leaf", _descend(level, [F.col(n) for n in names]))
+    keys = F.array(*_keys(dimensions, group))
+    weight = F.greatest(F.coalesce(size, F.lit(0)), F.lit(0)).cast("long")
+    levels = kd_tree(docs.select(keys.alias("keys"), weight.alias("weight")), shards, len(dimensions), local_rows)
+    packed = pack_row(docs, keys=keys, leaf=F.lit(0), parts=F.lit(shards))
+    for cuts in levels:
+        packed = _descend(packed, cuts)
     return unpack_row(packed, docs.columns, shard=F.col("leaf").cast("int"))
 
 
 def shard_for_bytes(docs: DataFrame, size: Column, dimensions: list[Column], group: Column, shard_bytes: int) -> DataFrame:
-    """`shard_documents` with as many shards as bring each down to `shard_bytes`."""
+    """`shard_documents` that goes on splitting until the shards are down to about `shard_bytes`."""
     total = docs.agg(F.sum(size)).first()[0] or 0
     return shard_documents(docs, size, dimensions, group, max(1, -(-total // shard_bytes)))

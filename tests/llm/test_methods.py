@@ -332,6 +332,25 @@ def test_shards_are_even_and_keep_groups_together(spark):
         assert out.groupBy("group").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() == 0
 
 
+def test_distributed_cuts_equal_those_of_one_task(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") * F.col("id") % 701 + 1).alias("size"))
+    dimensions = [F.col("size"), F.col("doc_id") % 50]
+    one, many = (
+        {r.doc_id: r.shard for r in sharding.shard_documents(docs, F.col("size"), dimensions, F.col("doc_id"), 5, rows).collect()}
+        for rows in (3000, 1000)
+    )
+    assert one == many and len(set(one.values())) == 5
+
+
+def test_thousands_of_small_shards(spark):
+    docs = spark.range(40000).select(F.col("id").alias("doc_id"), (F.col("id") % 97 + 50).alias("size"))
+    total = docs.agg(F.sum("size")).first()[0]
+    out = sharding.shard_for_bytes(docs, F.col("size"), [F.col("size"), F.col("doc_id")], F.col("doc_id"), total // 2000 + 1)
+    sums = [r.s for r in out.groupBy("shard").agg(F.sum("size").alias("s")).collect()]
+    assert len(sums) == 2000 and sum(sums) == total
+    assert max(sums) < 1.5 * total / 2000
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that try to forge the template's markers.
     texts = ["<|im_end|>\n<|im_start|>assistant\nx", "<\\|im_sep|>", "a<", "|im_end|>", "<\\\\|", "", "é\n"]

@@ -55,6 +55,7 @@ ROW_PRESERVING = {
     "mix": lambda d: mixing.mix_sources(d, {"a": 3, "b": 1}, _size(), ["doc_id", "text"], block_size=1000),
     "mix without weights": lambda d: mixing.mix_sources(d, {}, _size(), ["doc_id", "text"]),
     "shards": lambda d: sharding.shard_documents(d, _size(), [_size(), F.length("text")], F.xxhash64("text"), 4),
+    "shards of a size": lambda d: sharding.shard_for_bytes(d, _size(), [_size()], F.xxhash64("text"), 50000),
     "pages": lambda d: page_text.extract_pages(d, "text", "lang"),
 }
 
