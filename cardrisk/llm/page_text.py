@@ -26,11 +26,11 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?][^>]*>",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|style)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"\b(class|id|role|itemtype|hidden|style)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 _WORD = re.compile(r"[a-z]+")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center"}
-PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "figcaption", "tr"}
+PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "figcaption", "tr", "th"}
 BLOCKS = CONTAINERS | PARAGRAPHS | {
     "ul", "ol", "dl", "table", "tbody", "thead", "figure", "hr", "nav", "header", "footer", "aside", "form",
 }
@@ -40,18 +40,20 @@ SIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "discussion", "footer", "login", "menu",
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related",
-    "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
+    "replies", "reviews", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
+    "comentarios", "commentaires", "commenti", "disqus", "guestbook", "kommentare", "reacties", "respond", "responses",
 }
 # Those that can hold more text than a short article does.
 LONG_TAGS = {"footer", "dialog"}
 LONG_WORDS = {
     "comment", "comments", "consent", "contentinfo", "cookie", "cookies", "discussion", "footer", "related", "replies",
+    "comentarios", "commentaires", "commenti", "disqus", "guestbook", "kommentare", "reacties", "respond", "responses", "reviews",
 }
 # What a name can have beside such a word and still mean the same part, as in "site-footer" but not "has-sidebar".
 PLACE_WORDS = {
-    "area", "bar", "block", "bottom", "box", "buttons", "container", "global", "inner", "item", "left", "links", "list",
-    "main", "outer", "page", "post", "posts", "primary", "right", "secondary", "section", "site", "slot", "top", "unit",
-    "widget", "wrap", "wrapper",
+    "area", "bar", "block", "bottom", "box", "buttons", "container", "customer", "form", "global", "inner", "item", "left",
+    "links", "list", "main", "outer", "page", "post", "posts", "primary", "reader", "right", "secondary", "section", "site",
+    "slot", "thread", "top", "unit", "user", "widget", "wrap", "wrapper",
 }
 HEADER_NAMES = {"header", "site-header", "main-header", "page-header", "top-header", "global-header"}
 # What an element is by itself.
@@ -91,10 +93,14 @@ def _element(tag: str, attributes: str, parent: int, above: Element | None, in_a
     classes = values.get("class", "").lower()
     names = f"{classes} {values.get('id', '').lower()} {values.get('role', '').lower()}".split()
     part = TEXT
+    # Pages can mark readers' comments in the vocabulary of schema.org.
+    kind = values.get("itemtype", "").rstrip("/").rsplit("/", 1)[-1].lower()
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower():
         part = HIDDEN
     elif tag in SIDE_TAGS:
         part = LONG_SIDE if tag in LONG_TAGS else SIDE
+    elif kind in ("comment", "usercomments"):
+        part = LONG_SIDE
     elif tag not in ("html", "body", "main", "article") and names:
         part = max(map(_part_of_name, names))
     if part == TEXT and not in_article and (tag == "header" or not HEADER_NAMES.isdisjoint(names)):
@@ -181,7 +187,7 @@ def parse_page(source: str) -> Page:
         tag = m[3].lower()
         if tag in BLOCKS:
             breaks.append(len(pieces))
-        elif tag in ("br", "td", "th"):
+        elif tag == "br":
             read(" ")
         if m[2]:
             depth = next((d for d in range(len(stack) - 1, -1, -1) if elements[stack[d]].tag == tag), None)
