@@ -29,6 +29,7 @@ ENDING_BYTES = 4
 END = SYMBOLS
 STATES = 8
 ROUNDS = 6
+SEED_WORDS = 50
 WINDOW = 128
 CHUNK = 8192
 # Words with more than this part of all tokens travel with the tasks: at most as many words.
@@ -118,11 +119,14 @@ def _encode(docs: DataFrame, counts: DataFrame, tokens: int) -> DataFrame:
     return checkpointed(numbered.mapInPandas(encode, schema))
 
 
-def expected_counts(p: Parameters, windows: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, ...]:
+def expected_counts(
+    p: Parameters, windows: np.ndarray, after: np.ndarray, shared: int = 0
+) -> tuple[np.ndarray, ...]:
     """Baum-Welch counts (starts, moves, emissions) of equally long stretches of symbols.
 
     A text begins after every end symbol, and at the start of a stretch where `after` says
     so; elsewhere a stretch begins in any state alike. Symbols above the end symbol pad.
+    The last `shared` symbols begin the next stretch too: here only the moves to them count.
     """
     n, width = windows.shape
     states = len(p.start)
@@ -148,21 +152,36 @@ def expected_counts(p: Parameters, windows: np.ndarray, after: np.ndarray) -> tu
             back[windows[:, t] >= END] = 1
         forward[t] *= back
     starts += forward[0][after].sum(0)
-    for t in range(1, width):
+    for t in range(1, width - shared):
         starts += forward[t][(windows[:, t - 1] == END) & (windows[:, t] <= END)].sum(0)
-    symbols = windows.T.ravel()
-    held = forward.reshape(-1, states)
+    symbols = windows.T[: width - shared].ravel()
+    held = forward[: width - shared].reshape(-1, states)
     emissions = [np.bincount(symbols, held[:, k], END + 2)[: END + 1] for k in range(states)]
     return starts, moves, np.array(emissions)
 
 
+def _seeds(encoded: DataFrame) -> list[bytes]:
+    """The symbols of up to one text for each state, no two alike, from those of `SEED_WORDS` words if possible."""
+    words = F.least(F.length("symbols") / 2, F.lit(SEED_WORDS))
+    texts = encoded.where("length(symbols) > 0").groupBy(F.xxhash64("symbols").alias("hash"))
+    texts = texts.agg(F.max(words).alias("words"), F.min("id").alias("id"))
+    ids = [r.id for r in texts.orderBy(F.desc("words"), "hash").limit(STATES).collect()]
+    found = encoded.where(F.col("id").isin(ids)).select("id", "symbols").collect() if ids else []
+    symbols = {r.id: bytes(r.symbols) for r in found}
+    return [symbols[i] for i in ids]
+
+
 def _train(encoded: DataFrame, shares: np.ndarray) -> Parameters:
-    """Baum-Welch over all training texts, from sticky states that each favour one text's symbols."""
-    seeds = encoded.where("length(symbols) >= 100").orderBy(F.xxhash64("doc_id", "symbols")).limit(STATES)
-    emit = np.tile(shares, (STATES, 1))
-    for k, r in enumerate(seeds.select("symbols").collect()):
-        own = np.bincount(np.frombuffer(bytes(r.symbols), np.uint16), minlength=END + 1)
-        emit[k] = 0.5 * shares + 0.5 * own / own.sum()
+    """Baum-Welch over all training texts, from sticky states that each favour one text's symbols.
+
+    The texts that seed the states differ from each other; short ones serve where there are
+    too few long ones. A small fixed disturbance keeps states apart that have no text.
+    """
+    emit = shares * np.random.default_rng(0).uniform(0.9, 1.1, (STATES, END + 1))
+    emit /= emit.sum(1, keepdims=True)
+    for k, symbols in enumerate(_seeds(encoded)):
+        own = np.bincount(np.frombuffer(symbols, np.uint16), minlength=END + 1)
+        emit[k] = 0.5 * emit[k] + 0.5 * own / own.sum()
     move = np.full((STATES, STATES), 0.05 / STATES) + 0.95 * np.eye(STATES)
     p = Parameters(np.full(STATES, 1 / STATES), move, emit)
     for _ in range(ROUNDS):
@@ -187,10 +206,11 @@ def _sum_counts(encoded: DataFrame, p: Parameters) -> np.ndarray:
             texts = [np.append(np.frombuffer(s, np.uint16), np.uint16(END)) for s in batch["symbols"]]
             stream = np.concatenate(texts)
             stream = np.append(stream, np.full(-len(stream) % WINDOW, END + 1, np.uint16))
-            windows = stream.reshape(-1, WINDOW)
-            after = np.append(True, windows[:-1, -1] == END)
+            # Each stretch ends with the next one's first symbol, so that no move between two words is lost.
+            windows = np.hstack([stream.reshape(-1, WINDOW), np.append(stream[WINDOW::WINDOW], END + 1)[:, None]])
+            after = np.append(True, windows[:-1, -2] == END)
             for i in range(0, len(windows), CHUNK):
-                starts, moves, emissions = expected_counts(p, windows[i : i + CHUNK], after[i : i + CHUNK])
+                starts, moves, emissions = expected_counts(p, windows[i : i + CHUNK], after[i : i + CHUNK], 1)
                 total += np.hstack([starts[:, None], moves, emissions])
         yield pd.DataFrame({"counts": [total.tobytes()]})
 

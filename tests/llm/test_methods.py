@@ -273,6 +273,27 @@ def test_forward_recursion_and_counts_equal_all_paths():
     assert np.isclose(emissions.sum(), 4, atol=1e-3) and np.isclose(emissions[:, 5].sum(), 2, atol=1e-3)
 
 
+def test_stretches_of_a_text_count_every_move():
+    rng = np.random.default_rng(4)
+    states, end = hidden_markov.STATES, hidden_markov.END
+    p = hidden_markov.Parameters(
+        rng.dirichlet(np.ones(states)), rng.dirichlet(np.ones(states), states), rng.dirichlet(np.ones(end + 1), states)
+    )
+    stretches = np.array([[5, 9, end, 7], [7, 8, 5, end + 1]], np.uint16)
+    starts, moves, emissions = hidden_markov.expected_counts(p, stretches, np.array([True, True]), 1)
+    assert np.allclose([starts.sum(), moves.sum(), emissions.sum()], [2, 4, 6], atol=1e-3)
+
+
+def test_short_and_repeated_texts_train_the_states_too(spark):
+    rng = random.Random(21)
+    halves = [WORDS[:15], WORDS[15:]]
+    texts = [" ".join(rng.choice(halves[i % 2]) for _ in range(30)) for i in range(400)]
+    texts += [" ".join(WORDS[:12] * 5)] * 100
+    scored = hidden_markov.score_documents(_docs(spark, texts), F.col("doc_id") % 5 == 0)
+    r = scored.where("held_out AND doc_id < 400").agg(F.sum("score"), F.sum("unigram_score")).first()
+    assert r[0] > 0.93 * r[1]
+
+
 def test_model_beats_word_frequencies_on_held_out_texts(spark):
     rng = random.Random(10)
     halves = [WORDS[:15], WORDS[15:]]
@@ -321,6 +342,15 @@ def test_names_of_layouts_hide_no_text(spark):
     assert _page_texts(spark, [headed, parts]) == [["Head", "Short"], [long]]
 
 
+def test_reader_comments_are_left_out(spark):
+    long, said = _text(random.Random(15), 60), _text(random.Random(16), 30)
+    parts = ("div class=user-reviews", "section id=respond", "div class=kommentare", 'div itemtype="https://schema.org/Comment"')
+    for part in parts:
+        assert _page_texts(spark, [f"<div><h1>Head</h1><p>{long}</p><{part}><p>{said}</p></{part.split()[0]}></div>"]) == [["Head", long]]
+    table = f"<article><p>{long}</p><table><tr><th>Name<th>Age<tr><td>Ann<td>7</table></article>"
+    assert _page_texts(spark, [table]) == [[long, "Name", "Age", "Ann", "7"]]
+
+
 def test_shards_are_even_and_keep_groups_together(spark):
     docs = spark.range(4000).select(
         F.col("id").alias("doc_id"), (F.col("id") % 900 + 1).alias("size"), (F.col("id") % 900).alias("group")
