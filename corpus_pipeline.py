@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from cardrisk.llm import mixing, packing, personal_data, quality, simhash
 from cardrisk.llm.common import checkpoint_folder, read_table, remove_folder
 
+# Documents of the mix that are packed together.
+STRETCH_ROWS = 1024
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
@@ -40,9 +43,14 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Fill training sequences; those of one file of the mix come before those of the next."""
-    file_number = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
-    return packing.pack_documents(docs, stretch=file_number.try_cast("int"))
+    """Fill training sequences from short stretches of the mix, which keeps its order.
+
+    A stretch is a run of `STRETCH_ROWS` rows in one file; files count by their number.
+    """
+    file_number = F.coalesce(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).try_cast("long"), F.lit(0))
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    run = F.least(F.floor(row / STRETCH_ROWS), F.lit((1 << 16) - 1))
+    return packing.pack_documents(docs, stretch=F.shiftleft(file_number, 16) + run)
 
 
 STAGES = [
