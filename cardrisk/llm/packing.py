@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+# What a group of documents holds on average, at most, in rows and in bytes of text.
 GROUP_DOCUMENTS = 1024
+GROUP_BYTES = 16 << 20
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # How the byte-level vocabulary cuts text into words before it merges bytes.
 WORD_PATTERN = (
@@ -71,14 +73,15 @@ def pack_documents(
     stretch: Column | None = None,
     ranks_path: str | None = None,
     sequence_tokens: int = SEQUENCE_TOKENS,
+    group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
     """The pieces of all documents, each with its place (`sequence_id`, `offset`) and `ids`.
 
     A document is its token ids and one end id. It is cut into full sequences and a rest,
-    and the rests fill up sequences in random groups of about a thousand documents, so
-    that packing needs one shuffle and no task sees more than its groups. `ids` are
-    unsigned 32-bit little-endian numbers. `stretch`, a number from 0, keeps an order that
-    the documents already have: only documents of one stretch share a sequence, and
+    and the rests fill up sequences in random groups of about a thousand documents, fewer
+    where texts are long (`group_bytes`), so that packing needs one shuffle and no task sees
+    more than its groups. `ids` are unsigned 32-bit little-endian numbers. `stretch`, a
+    number from 0, keeps an order that the documents already have: only documents of one stretch share a sequence, and
     `sequence_id` rises with it. A missing text counts as an empty one;
     repeated rows are packed as often as they come; other columns are not returned.
     """
@@ -87,8 +90,11 @@ def pack_documents(
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), part.cast("long").alias("part")
     )
-    size = rows.agg(F.count("*").alias("rows"), F.count_distinct("part").alias("parts")).first()
-    groups = max(1, -(-size.rows // max(size.parts, 1) // GROUP_DOCUMENTS))
+    size = rows.agg(
+        F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"), F.count_distinct("part").alias("parts")
+    ).first()
+    parts = max(size.parts, 1)
+    groups = max(1, -(-size.rows // parts // GROUP_DOCUMENTS), -(-(size.bytes or 0) // parts // group_bytes))
 
     def pack(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         encode = tokenizer(path).encode_ordinary

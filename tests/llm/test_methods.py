@@ -186,6 +186,16 @@ def test_packed_pieces_rebuild_the_documents(spark):
         assert ends.iloc[-1] <= 2048 and own["offset"].tolist() == [0, *ends[:-1]]
 
 
+def test_long_texts_are_packed_in_smaller_groups(spark):
+    rng = random.Random(9)
+    texts = [_text(rng, 500) for _ in range(40)]
+    for group_bytes, least, most in [(1 << 24, 1, 1), (8192, 5, 40)]:
+        pieces = packing.pack_documents(_docs(spark, texts), group_bytes=group_bytes).toPandas()
+        assert least <= (pieces["sequence_id"] // (1 << 24)).nunique() <= most
+        assert sorted(set(pieces["doc_id"])) == list(range(40))
+        assert pieces["length"].sum() == pieces.drop_duplicates("doc_id")["doc_tokens"].sum()
+
+
 def test_token_ranks_give_the_ids_of_the_tokenizer_file():
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
