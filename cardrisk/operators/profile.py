@@ -41,33 +41,28 @@ def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per column: Spark type, nulls, null share and distinct values (null counts as one).
 
-    One global aggregate computes every column's counts; the one-row result is
-    unpivoted into one row per column.
+    Each column is read and counted by value on its own: stored columns lie apart, so the
+    table is read once in all, and only values that differ within a task are shuffled. An
+    empty table has no null share.
     """
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, c in enumerate(raw.columns):
-        col = F.col(f"`{c}`")
-        aggs += [
-            F.count_if(col.isNull()).alias(f"m{i}"),
-            F.count_distinct(col).alias(f"d{i}"),
-        ]
-    wide = raw.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(raw.schema[c].dataType.simpleString()).alias("data_type"),
-            F.col(f"m{i}").alias("missing_count"),
-            (F.col(f"d{i}") + F.when(F.col(f"m{i}") > 0, 1).otherwise(0)).alias("distinct_count"),
+    parts = []
+    for c in raw.columns:
+        values = raw.groupBy(F.col(f"`{c}`").alias("value")).agg(F.count("*").alias("n"))
+        counts = values.agg(
+            F.sum("n").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("missing_count"),
+            F.count("*").alias("distinct_count"),
         )
-        for i, c in enumerate(raw.columns)
-    ]
-    return wide.select("__n", F.explode(F.array(*rows)).alias("r")).select(
-        "r.column_name",
-        "r.data_type",
-        F.col("r.missing_count").cast("long").alias("missing_count"),
-        (F.col("r.missing_count") * 100.0 / F.col("__n")).alias("missing_pct"),
-        F.col("r.distinct_count").cast("long").alias("distinct_count"),
-    )
+        parts.append(
+            counts.select(
+                F.lit(c).alias("column_name"),
+                F.lit(raw.schema[c].dataType.simpleString()).alias("data_type"),
+                "missing_count",
+                (F.col("missing_count") * 100.0 / F.col("rows")).alias("missing_pct"),
+                "distinct_count",
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def missing_ranking(raw: DataFrame, n: int = 20) -> DataFrame:

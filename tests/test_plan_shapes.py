@@ -25,3 +25,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_segment_aggregates_are_partial(spark, small_dir):
     plan = _plan(reports.segment_risk_report(spark, small_dir))
     assert "partial_count" in plan
+
+
+def test_column_profile_reads_each_column_alone_and_copies_no_row(spark, small_dir):
+    plan = _plan(reports.column_profile(spark, small_dir))
+    assert "Expand" not in plan
+    assert "ReadSchema: struct<TransactionID:bigint>" in plan and "ReadSchema: struct<ProductCD:string>" in plan

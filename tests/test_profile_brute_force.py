@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from cardrisk.operators import profile
 from cardrisk.plans import reports
 
 
@@ -29,6 +30,12 @@ def test_column_profile(spark, data):
     assert got["TransactionAmt"].data_type == "double" and got["isFraud"].data_type == "int"
 
 
+def test_column_profile_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "a long, `b.c` string")
+    rows = [tuple(r) for r in profile.column_profile(empty).collect()]
+    assert rows == [("a", "bigint", 0, None, 0), ("b.c", "string", 0, None, 0)]
+
+
 def test_missing_ranking(spark, data):
     data_dir, raw = data
     pct = sorted(((-100 * raw[c].isna().sum() / len(raw), c) for c in raw.columns))
