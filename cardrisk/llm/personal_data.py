@@ -284,4 +284,8 @@ def redact_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc
 
 def count_kinds(spans: Column) -> dict[str, Column]:
     """How many spans there are of each kind."""
-    return {name: F.size(F.filter(spans, lambda s, i=i: s["kind"] == i)).cast("long") for i, name in enumerate(KINDS)}
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+    return {name: count(kind) for kind, name in enumerate(KINDS)}

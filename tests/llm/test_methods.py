@@ -215,6 +215,14 @@ def test_formats_equal_the_plain_patterns():
     ]
 
 
+def test_identifiers_are_counted_by_kind(spark):
+    # Made-up identifiers; the order of kinds in the text differs from that of the counts.
+    text = "+1 (017) 555-7713, ann@example.com, 10.0.0.1, 10.0.0.2, bob@example.com, 10.0.0.3"
+    formats = personal_data.find_personal_data(_docs(spark, [text])).select("formats")
+    counts = {kind: n.alias(kind) for kind, n in personal_data.count_kinds(F.col("formats")).items()}
+    assert formats.select(*counts.values()).first().asDict() == {"email": 2, "ip": 3, "card": 0, "phone": 1}
+
+
 def test_contexts_find_identifiers_without_a_fixed_format(spark):
     # Made-up numbers: the local one has no format of its own, only the words before it.
     texts = [f"Please call me +1 (017) 555-77{i:02d} now" for i in range(12)]
