@@ -6,7 +6,8 @@ import math
 
 import pytest
 
-from cardrisk.operators import evaluate
+from cardrisk.operators import evaluate, models
+from cardrisk.operators.features import SERVING_FEATURES
 from cardrisk.plans import training
 from pyspark.sql import functions as F
 
@@ -73,3 +74,27 @@ def test_served_model(spark, data_dir):
     assert row.threshold == 0.7 and row.roc_auc > 0.5
     again = training.train_fraud_model(spark, data_dir).first()
     assert again == row
+
+
+def _scores(model, frame):
+    return models.validation_scores(model, frame).orderBy("TransactionID").toPandas().fraud_score
+
+
+def test_counted_rows_train_like_single_rows(spark, medium_dir, monkeypatch):
+    frame = training.feature_table(spark, medium_dir)
+    line = _scores(models.fit(models.LOGREG, frame, SERVING_FEATURES), frame)
+    monkeypatch.setattr(models, "MOST_ROWS", 5_000)
+    assert (line - _scores(models.fit(models.LOGREG, frame, SERVING_FEATURES), frame)).abs().max() < 1e-4
+    forest = models.fit(models.FOREST, frame, SERVING_FEATURES)
+    assert _auc(spark, models.validation_scores(forest, frame)) > 0.64
+    # The saved model takes amounts as they are and bins them itself.
+    assert set(SERVING_FEATURES) <= set(frame.columns) and len(forest.stages) == 3
+
+
+def test_every_row_counts_in_full_however_many_are_equal(spark):
+    rows = [(0.0, 0.0, 0.6)] * 5000 + [(1.0, 1.0, 3.0)] * 30 + [(1.0, 0.0, 0.6)]
+    train = spark.createDataFrame(rows, "a double, label double, weight double")
+    for size, expected in ((None, 3), (10, 500 + 30 + 1)):
+        pieces = models.group_equal_rows(train, ["a"], size).toPandas()
+        assert len(pieces) == expected
+        assert pieces.weight.sum() == pytest.approx(sum(w for _, _, w in rows))
