@@ -55,7 +55,11 @@ def score_period(tx: DataFrame, period: int, **forest_params) -> DataFrame:
     split = F.when(F.col("period") < period, "train").otherwise("validation")
     known = tx.where(F.col("period") <= period).withColumn("split", split)
     frame = serving_frame(known, card_amount_stats(train_rows(known)))
-    model = models.fit(models.FOREST, frame, SERVING_FEATURES, **forest_params)
+    frame = frame.select("TransactionID", "isFraud", "split", *SERVING_FEATURES).persist()
+    try:  # the fit reads its rows several times
+        model = models.fit(models.FOREST, frame, SERVING_FEATURES, **forest_params)
+    finally:
+        frame.unpersist()
     return models.validation_scores(model, frame).select(
         F.lit(period).alias("period"),
         F.col("fraud_score").alias("score"),
