@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from cardrisk.sources.schemas import TRANSACTIONS
 from cardrisk.streaming.changelog import latest, read_batches, write_batch
-from cardrisk.streaming.jobs import file_stream, run_to_end
+from cardrisk.streaming.jobs import file_stream, run_to_end, state_on_disk
 
 # Windows that a block of time spans.
 BLOCK_WINDOWS = 6
@@ -166,7 +166,8 @@ def stream_card_alerts(
         finally:
             batch.unpersist()
 
-    run_to_end(found, sink, f"{work}/checkpoint")
+    with state_on_disk(spark):
+        run_to_end(found, sink, f"{work}/checkpoint")
     current = latest(read_batches(spark, changes, CHANGES), ["card1", "block"])
     return current.select(F.col("card1").alias("customer_proxy"), F.explode("alerts").alias("a")).select(
         "a.TransactionID", "customer_proxy", "a.TransactionDT", "a.window_start", "a.window_amount"

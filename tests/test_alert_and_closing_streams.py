@@ -64,12 +64,26 @@ def test_alerts_equal_the_rule_over_all_rows(spark, tmp_path, arrivals):
     assert read_batches(spark, str(tmp_path / "work/changes"), alerts.CHANGES).select("batch_id").distinct().count() > 3
 
 
+def test_alerts_run_in_a_session_with_default_state(spark, tmp_path, small_dir):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(name)
+    spark.conf.set(name, default)
+    try:
+        result = alerts.stream_card_alerts(spark, f"{small_dir}/transactions.parquet", str(tmp_path))
+        assert_same(result, small_dir, STREAM_CARD_ALERTS_SQL)
+        assert spark.conf.get(name) == default
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_hours_are_published_once_and_corrected(spark, tmp_path, arrivals):
     def run(source, work):
         return closing.stream_hourly_close(spark, source, work, max_files_per_trigger=1)
 
     result, folder = _run_in_two_parts(spark, tmp_path, arrivals, run)
-    assert_same(result.drop("closed_tx_count", "correction_tx_count"), folder, STREAM_HOURLY_CLOSE_SQL)
+    totals = f"SELECT * EXCLUDE (closed_tx_count, correction_tx_count) FROM ({STREAM_HOURLY_CLOSE_SQL})"
+    assert_same(result.drop("closed_tx_count", "correction_tx_count"), folder, totals)
     assert result.where("closed_tx_count + correction_tx_count != tx_count").count() == 0
     closed = read_batches(spark, str(tmp_path / "work/closed"), closing.SUMS)
     assert closed.groupBy("hour_bucket").count().where("count > 1").count() == 0
