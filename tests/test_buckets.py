@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cardrisk.operators.patterns import enrich_identity
+from cardrisk.sources import tables
 from cardrisk.sources.tables import identity, transactions
 
 
@@ -30,3 +31,11 @@ def test_a_finished_table_is_found_by_a_catalog_that_does_not_know_it(spark, sma
     for table in spark.catalog.listTables(pattern="cardrisk_buckets_*"):
         spark.sql(f"DROP TABLE {table.name}")
     assert sorted(map(tuple, transactions(spark, small_dir).collect()), key=str) == stored
+
+
+def test_a_bucket_of_a_large_table_fits_one_task(spark, small_dir, monkeypatch):
+    rows = transactions(spark, small_dir).count()
+    monkeypatch.setattr(tables, "stored_bytes", lambda *_: 600 << 20)
+    stored = transactions(spark, small_dir)
+    plan = stored.groupBy("TransactionID").count()._jdf.queryExecution().executedPlan().toString()
+    assert "SelectedBucketsCount: 38 out of 38" in plan and stored.count() == rows
