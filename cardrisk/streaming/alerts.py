@@ -3,12 +3,13 @@
 A card's payment raises an alert if it is at least the `min_tx`-th within `window` seconds
 while the payment before it wasn't; an ongoing burst so raises one alert.
 
-Payments are kept in Spark's keyed streaming state by card and block of time. A block also
-gets the card's payments of the two windows before it, so it can be judged alone and no card's
-whole history lies in one state. Once the stream's clock is `keep` seconds past a block, a
-timer moves its payments from the state to a stored archive. A payment that comes after that,
-however late, has its block judged again from the archive. Copies fall together by
-TransactionID in either place.
+Payments are kept in Spark's keyed streaming state by group of cards and block of time. A block
+also gets the cards' payments of the two windows before it, so it can be judged alone and no card's
+whole history lies in one state. A state costs several calls between Python and Spark however
+little it holds, so cards share one; each is still judged by itself. Once the stream's clock is
+`keep` seconds past a block, a timer moves its payments from the state to a stored archive. A
+payment that comes after that, however late, has its block judged again from the archive. Copies
+fall together by TransactionID in either place.
 
 Each micro-batch writes the alerts of the blocks that it changed; the last version of a block
 holds. Batches are written once per batch id, so a restart neither loses nor doubles any.
@@ -17,9 +18,12 @@ holds. Batches are written once per batch id, so a restart neither loses nor dou
 from __future__ import annotations
 
 import math
+import sys
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +35,13 @@ from cardrisk.streaming.jobs import file_stream, run_to_end, state_on_disk
 
 # Windows that a block of time spans.
 BLOCK_WINDOWS = 6
+# Groups into which cards are dealt.
+CARD_GROUPS = 64
+
+# Spark asks for a stream's state from a Python process that has only the packages of the
+# driver's environment, not those added to the session. What that process gets of this module
+# is therefore sent along, not imported.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _struct(**fields: T.DataType) -> T.StructType:
@@ -45,7 +56,7 @@ ALERTS = T.ArrayType(
         TransactionID=T.LongType(), TransactionDT=T.LongType(), window_start=T.LongType(), window_amount=T.DoubleType()
     )
 )
-STATE = _struct(**PAYMENTS, alerted=T.BooleanType())
+STATE = _struct(cards=LONGS, **PAYMENTS, alerted=LONGS)
 OUTPUT = _struct(**KEY, kind=T.StringType(), **PAYMENTS, alerts=ALERTS)
 ARCHIVE = _struct(**KEY, **PAYMENTS)
 CHANGES = _struct(**KEY, alerts=ALERTS)
@@ -69,8 +80,15 @@ def find_alerts(payments: Iterable[Payment], start: int, window: int, min_tx: in
     return alerts
 
 
+def _by_card(payments: Iterable[tuple[int, Payment]]) -> dict[int, list[Payment]]:
+    found = defaultdict(list)
+    for card, payment in payments:
+        found[card].append(payment)
+    return found
+
+
 class BurstState(StatefulProcessor):
-    """Keeps a block's payments until the clock has passed it, and tells when its alerts change."""
+    """Keeps a block's payments until the clock has passed it, and tells when a card's alerts change."""
 
     def __init__(self, window: int, min_tx: int, keep: int):
         self.window, self.min_tx, self.keep = window, min_tx, keep
@@ -80,28 +98,35 @@ class BurstState(StatefulProcessor):
         self.state = handle.getValueState("payments", STATE)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        card, block = key
-        new = [(r.TransactionDT, r.TransactionID, r.TransactionAmt) for r in rows]
+        block = key[1]
+        new = [(r.card1, (r.TransactionDT, r.TransactionID, r.TransactionAmt)) for r in rows]
         start = block * BLOCK_WINDOWS * self.window
         ends = (start + BLOCK_WINDOWS * self.window + self.keep) * 1000
+        stored, alerted = [], set()
         if self.state.exists():
-            times, ids, amounts, alerted = self.state.get()
-            new = list({p[1]: p for p in [*zip(times, ids, amounts), *new]}.values())
+            cards, times, ids, amounts, before = self.state.get()
+            stored, alerted = list(zip(cards, zip(times, ids, amounts))), set(before)
         elif timerValues.getCurrentWatermarkInMs() >= ends:
-            yield self._row(card, block, "late", new)
+            for card, payments in _by_card(new).items():
+                yield self._row(card, block, "late", payments)
             return
         else:
-            alerted = False
             self.handle.registerTimer(ends)
-        alerts = find_alerts(new, start, self.window, self.min_tx)
-        self.state.update((*map(list, zip(*new)), bool(alerts)))
-        if alerts or alerted:
-            yield self._row(card, block, "alerts", [], alerts)
+        changed = {card for card, _ in new}
+        payments = list({p[1]: (card, p) for card, p in [*stored, *new]}.values())
+        for card, own in _by_card(p for p in payments if p[0] in changed).items():
+            alerts = find_alerts(own, start, self.window, self.min_tx) if len(own) >= self.min_tx else []
+            if alerts or card in alerted:
+                yield self._row(card, block, "alerts", [], alerts)
+            (alerted.add if alerts else alerted.discard)(card)
+        cards, found = zip(*payments)
+        self.state.update((list(cards), *map(list, zip(*found)), sorted(alerted)))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        times, ids, amounts, _ = self.state.get()
+        cards, times, ids, amounts, _ = self.state.get()
         self.state.clear()
-        yield self._row(*key, "archive", list(zip(times, ids, amounts)))
+        for card, payments in _by_card(zip(cards, zip(times, ids, amounts))).items():
+            yield self._row(card, key[1], "archive", payments)
 
     def close(self) -> None:
         pass
@@ -144,10 +169,11 @@ def stream_card_alerts(
         "time", F.timestamp_seconds("TransactionDT")
     )
     # The clock advances by the time column; without it in the rows, none of them is dropped as late.
+    group = F.pmod(F.xxhash64("card1"), F.lit(CARD_GROUPS)).cast("int")
     dealt = rows.withWatermark("time", "0 seconds").select(
-        "card1", F.explode(blocks).alias("block"), "TransactionDT", "TransactionID", "TransactionAmt"
+        group.alias("group"), F.explode(blocks).alias("block"), "card1", "TransactionDT", "TransactionID", "TransactionAmt"
     )
-    found = dealt.groupBy("card1", "block").transformWithState(
+    found = dealt.groupBy("group", "block").transformWithState(
         BurstState(window, min_tx, keep), OUTPUT, outputMode="Append", timeMode="EventTime"
     )
     archive, changes = f"{work}/archive", f"{work}/changes"

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from cardrisk.plans.streams import STREAM_CARD_ALERTS_SQL, STREAM_HOURLY_CLOSE_SQL
@@ -77,6 +80,25 @@ def test_alerts_run_in_a_session_with_default_state(spark, tmp_path, small_dir):
         spark.conf.set(name, before)
 
 
+def test_alert_state_needs_no_package_where_it_is_read(tmp_path):
+    """Spark reads the state's code in a process that can't import this package."""
+    sent = tmp_path / "state"
+    sent.write_bytes(cloudpickle.dumps(alerts.BurstState(3600, 5, 86_400)))
+    read = f"import pickle; print(pickle.load(open({str(sent)!r}, 'rb')).min_tx)"
+    run = subprocess.run([sys.executable, "-P", "-c", read], cwd=tmp_path, env={}, capture_output=True, text=True)
+    assert run.stdout.strip() == "5", run.stderr
+
+
+def test_cards_that_share_a_state_are_judged_apart(spark, tmp_path, monkeypatch, arrivals):
+    monkeypatch.setattr(alerts, "CARD_GROUPS", 1)
+
+    def run(source, work):
+        return alerts.stream_card_alerts(spark, source, work, keep=3600, max_files_per_trigger=1)
+
+    result, folder = _run_in_two_parts(spark, tmp_path, arrivals, run)
+    assert_same(result, folder, STREAM_CARD_ALERTS_SQL)
+
+
 def test_hours_are_published_once_and_corrected(spark, tmp_path, arrivals):
     def run(source, work):
         return closing.stream_hourly_close(spark, source, work, max_files_per_trigger=1)
