@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from cardrisk.plans import patterns, reports
+from cardrisk.streaming import jobs
 
 
 def _plan(df) -> str:
@@ -31,3 +32,9 @@ def test_column_profile_reads_each_column_alone_and_copies_no_row(spark, small_d
     plan = _plan(reports.column_profile(spark, small_dir))
     assert "Expand" not in plan
     assert "ReadSchema: struct<TransactionID:bigint>" in plan and "ReadSchema: struct<ProductCD:string>" in plan
+
+
+def test_cache_replay_calls_python_for_batches_not_for_each_run(spark):
+    arrivals = spark.createDataFrame([], jobs.ARRIVAL_SCHEMA)
+    plan = jobs.cache_decisions(arrivals)._jdf.queryExecution().analyzed().toString()
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
