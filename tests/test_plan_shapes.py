@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from cardrisk.plans import patterns, reports
+from cardrisk.sources import tables
 from cardrisk.streaming import jobs
 
 
@@ -38,3 +43,18 @@ def test_cache_replay_calls_python_for_batches_not_for_each_run(spark):
     arrivals = spark.createDataFrame([], jobs.ARRIVAL_SCHEMA)
     plan = jobs.cache_decisions(arrivals)._jdf.queryExecution().analyzed().toString()
     assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
+
+
+SORTING_JOBS = {
+    "prev_txn_gap": (patterns.prev_txn_gap, "transactions"),
+}
+
+
+@pytest.mark.parametrize("name", SORTING_JOBS)
+def test_rows_to_sort_go_to_more_tasks_as_the_table_grows(spark, small_dir, monkeypatch, name):
+    job, table = SORTING_JOBS[name]
+    monkeypatch.setattr(tables, "TASK_BYTES", 500)
+    tasks = tables.tasks_for(spark, small_dir, table)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = re.findall(r"Exchange hashpartitioning\(.*?(\d+)\), REPARTITION_BY_NUM", _plan(job(spark, small_dir)))
+    assert dealt and set(dealt) == {str(tasks)}
