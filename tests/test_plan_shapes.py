@@ -47,6 +47,7 @@ def test_cache_replay_calls_python_for_batches_not_for_each_run(spark):
 
 SORTING_JOBS = {
     "prev_txn_gap": (patterns.prev_txn_gap, "transactions"),
+    "region_changes": (patterns.region_changes, "transactions"),
 }
 
 
