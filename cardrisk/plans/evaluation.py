@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.operators import evaluate
-from cardrisk.sources.tables import read_model_scores, transactions
+from cardrisk.sources.tables import read_model_scores, tasks_for, transactions
 
 
 def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def review_capacity_plan(
 ) -> DataFrame:
     """For each share of payments that can be reviewed: the score to review from, and what it catches."""
     tx = transactions(spark, data_dir, ["isFraud", "TransactionAmt"])
-    scored = evaluate.labelled_scores(read_model_scores(spark, data_dir), tx)
+    tasks = tasks_for(spark, data_dir, "model_scores")
+    scored = evaluate.labelled_scores(read_model_scores(spark, data_dir), tx, tasks)
     amounts = tx.select("TransactionID", F.col("TransactionAmt").alias("amount"))
     return evaluate.review_capacity(scored.join(amounts, "TransactionID"), list(capacities))
 

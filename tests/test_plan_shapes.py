@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from cardrisk.plans import patterns, reports
+from cardrisk.plans import evaluation, patterns, reports
 from cardrisk.sources import tables
 from cardrisk.streaming import jobs
 
@@ -48,6 +48,7 @@ def test_cache_replay_calls_python_for_batches_not_for_each_run(spark):
 SORTING_JOBS = {
     "prev_txn_gap": (patterns.prev_txn_gap, "transactions"),
     "region_changes": (patterns.region_changes, "transactions"),
+    "review_capacity_plan": (evaluation.review_capacity_plan, "model_scores"),
 }
 
 
