@@ -11,8 +11,9 @@ from cardrisk.sources.tables import read_model_scores, tasks_for, transactions
 
 def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored scores once per (TransactionID, model_name) with labels."""
+    tasks = tasks_for(spark, data_dir, "model_scores")
     return evaluate.labelled_scores(
-        read_model_scores(spark, data_dir), transactions(spark, data_dir, ["isFraud"])
+        read_model_scores(spark, data_dir), transactions(spark, data_dir, ["isFraud"]), tasks
     )
 
 

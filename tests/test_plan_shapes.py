@@ -49,6 +49,7 @@ SORTING_JOBS = {
     "prev_txn_gap": (patterns.prev_txn_gap, "transactions"),
     "region_changes": (patterns.region_changes, "transactions"),
     "review_capacity_plan": (evaluation.review_capacity_plan, "model_scores"),
+    "review_rate_pivot": (evaluation.review_rate_pivot, "model_scores"),
 }
 
 
