@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from cardrisk.plans import evaluation, patterns, reports
+from cardrisk.plans import evaluation, features, patterns, reports
 from cardrisk.sources import tables
 from cardrisk.streaming import jobs
 
@@ -48,6 +48,7 @@ def test_cache_replay_calls_python_for_batches_not_for_each_run(spark):
 SORTING_JOBS = {
     "prev_txn_gap": (patterns.prev_txn_gap, "transactions"),
     "region_changes": (patterns.region_changes, "transactions"),
+    "feature_frame": (features.feature_frame, "transactions"),
     "review_capacity_plan": (evaluation.review_capacity_plan, "model_scores"),
     "review_rate_pivot": (evaluation.review_rate_pivot, "model_scores"),
 }
@@ -61,3 +62,7 @@ def test_rows_to_sort_go_to_more_tasks_as_the_table_grows(spark, small_dir, monk
     assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = re.findall(r"Exchange hashpartitioning\(.*?(\d+)\), REPARTITION_BY_NUM", _plan(job(spark, small_dir)))
     assert dealt and set(dealt) == {str(tasks)}
+
+
+def test_features_are_not_joined_back_to_their_rows(spark, small_dir):
+    assert "hashpartitioning(TransactionID" not in _plan(features.feature_frame(spark, small_dir))
