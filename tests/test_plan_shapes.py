@@ -6,7 +6,9 @@ import re
 
 import pytest
 
-from cardrisk.plans import evaluation, features, patterns, reports
+from cardrisk.operators import models
+from cardrisk.operators.features import SERVING_FEATURES
+from cardrisk.plans import evaluation, features, patterns, reports, training
 from cardrisk.sources import tables
 from cardrisk.streaming import jobs
 
@@ -66,3 +68,16 @@ def test_rows_to_sort_go_to_more_tasks_as_the_table_grows(spark, small_dir, monk
 
 def test_features_are_not_joined_back_to_their_rows(spark, small_dir):
     assert "hashpartitioning(TransactionID" not in _plan(features.feature_frame(spark, small_dir))
+
+
+def test_large_regression_deals_its_rows_once(spark, small_dir, monkeypatch):
+    seen = []
+
+    class Estimator:
+        def fit(self, train):
+            seen.append(train._jdf.queryExecution().analyzed().toString())
+
+    monkeypatch.setattr(models, "MOST_ROWS", 100)
+    monkeypatch.setattr(models, "logreg_estimator", lambda *_, **__: Estimator())
+    models.fit(models.LOGREG, training.feature_table(spark, small_dir), SERVING_FEATURES)
+    assert "Aggregate" in seen[0] and "Repartition" not in seen[0]
